@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when a count proves it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Cache ``df``, count it, and mark it for broadcast only if it has at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unmarked and joins against it shuffle
+    both sides (with adaptive skew handling).  The cached relation also carries its
+    exact size, which the planner uses for any later join decision.
+    """
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
