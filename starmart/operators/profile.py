@@ -11,12 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Theta sketches keep every hash until they hold 2^lg entries, so counts up to that
 # size are exact, and beyond it the relative standard error is about 1/sqrt(2^lg).
 THETA_LG_ENTRIES = 14
 
 
+def sketch_input(c):
+    """A sketchable form of a value: strings get a fixed prefix, because theta
+    sketches skip empty strings, and the prefix keeps distinct values distinct."""
+    return F.when(c.isNotNull(), F.concat(F.lit("|"), c))
+
+
 def _stack(table_name: str, agg_row: DataFrame, columns: Sequence[str], fields: Sequence[str],
            types: Sequence[str]) -> DataFrame:
     parts = []
@@ -55,8 +62,10 @@ def approx_profile_cardinality(df: DataFrame, table_name: str, columns: Sequence
     """Sketched distinct counts per column in one pass, with exact non-NULL counts."""
     columns = list(columns or df.columns)
     aggs = []
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     for c in columns:
-        aggs.append(F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), lg_entries)).alias(f"{c}__n_distinct_approx"))
+        value = sketch_input(F.col(c)) if c in strings else F.col(c)
+        aggs.append(F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries)).alias(f"{c}__n_distinct_approx"))
         aggs.append(F.count(F.col(c)).alias(f"{c}__n_non_null"))
     row = df.agg(*aggs)
     out = _stack(table_name, row, columns, ["n_non_null", "n_distinct_approx"], ["bigint", "bigint"])

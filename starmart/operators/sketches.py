@@ -6,12 +6,13 @@ small sketches cross the shuffle, whatever the skew of the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .profile import THETA_LG_ENTRIES
+from .profile import THETA_LG_ENTRIES, sketch_input
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float, max_tracked: int = 65536) -> DataFrame:
@@ -22,8 +23,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, max_tracked: int =
     the rows is estimated within about 0.2% (relative) of its true share.  Output:
     ``key``, ``est_share``.
     """
+    # At most 1 / min_share keys can reach the share, so twice that many candidates suffice.
+    k = min(max_tracked, max(1, math.ceil(2 / min_share)))
     counted = df.agg(
-        F.expr(f"approx_top_k(`{key}`, {max_tracked}, {max_tracked})").alias("_top"),
+        F.expr(f"approx_top_k(`{key}`, {k}, {max_tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_total"),
     )
     items = counted.select(F.explode("_top").alias("_it"), "_total").select(
@@ -33,9 +36,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, max_tracked: int =
 
 
 def approx_distinct(c: Column | str, lg_entries: int = THETA_LG_ENTRIES) -> Column:
-    """Sketched distinct count of non-NULL values; exact up to 2^lg_entries values."""
+    """Sketched distinct count of non-NULL strings; exact up to 2^lg_entries values."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(sketch_input(col), lg_entries))
 
 
 def approx_quantiles(df: DataFrame, group_by: Sequence[str], value: str, probabilities: Sequence[float],
