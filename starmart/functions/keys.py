@@ -104,3 +104,26 @@ def time_hour(key: Column | str) -> Column:
 
 def time_minute(key: Column | str) -> Column:
     return F.substring(_col(key), 3, 2).try_cast("int")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(instant))
+    return F.date_from_unix_date(F.floor(micros / _MICROS_PER_DAY).cast("int"))
+
+
+def utc_month(instant: Column | str) -> Column:
+    """The UTC calendar month of a timestamp as ``yyyy-MM``."""
+    return F.date_format(utc_day(instant), "yyyy-MM")
+
+
+def key_day_start_micros(key: Column | str) -> Column:
+    """Microseconds since the epoch of 00:00:00 UTC on the day of a ``yyyyMMdd`` key."""
+    return F.unix_date(key_to_date(key)).cast("long") * _MICROS_PER_DAY
+
+
+def micros_per_day() -> int:
+    return _MICROS_PER_DAY
