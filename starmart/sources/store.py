@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -32,3 +34,35 @@ def store_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write ``df`` to ``path`` and return the stored copy, read back."""
     write_table(df, path, partition_by, options)
     return read_table(df.sparkSession, path)
+
+
+def hash_bucket(columns: Sequence[str], buckets: int):
+    """Bucket number of a key, stable across runs and sessions."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
+    """Replace the rows of the table at ``path`` whose key is in ``updates``; insert the rest.
+
+    The table is split into hash buckets of ``key``, so an upsert rewrites only the
+    buckets its keys fall into, and a key always lives in exactly one bucket.  The
+    replacement buckets are written by one job with a dynamic partition overwrite,
+    so an interrupted upsert leaves every bucket old or new, and repeating an upsert
+    with the same rows replaces them with themselves.
+    """
+    spark = updates.sparkSession
+    columns = updates.columns
+    new = updates.withColumn("bucket", hash_bucket(key, buckets))
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        merged = new
+    else:
+        touched = new.select("bucket").distinct()
+        old = stored.join(F.broadcast(touched), on="bucket", how="left_semi")
+        kept = old.join(new.select(*key), on=list(key), how="left_anti")
+        merged = kept.select(*columns, "bucket").unionByName(new.select(*columns, "bucket"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").format("parquet").save(path))
