@@ -37,16 +37,20 @@ def cube_cells(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def resolve_cells(cells: DataFrame, dim_date: DataFrame, dim_business: DataFrame,
+def resolve_cells(cells: DataFrame, dim_date: DataFrame | None, dim_business: DataFrame,
                   dim_user: DataFrame) -> DataFrame:
-    """Keep cells whose keys resolve in all three dimensions and attach ``user_type``."""
-    kept = relational.keep_matching(cells, dim_date, "date_id")
+    """Keep cells whose keys resolve in all three dimensions and attach ``user_type``.
+
+    ``dim_date`` may be None when it is known to hold every day of the cells, as the
+    date dimension built from the same review fact does; the join is then skipped.
+    """
+    kept = cells if dim_date is None else relational.keep_matching(cells, dim_date, "date_id")
     kept = relational.keep_matching(kept, dim_business, "business_id")
     users = dim_user.select("user_id", F.col("elite").alias("user_type"))
     return kept.join(users, on="user_id", how="inner").select(*CUBE_COLUMNS)
 
 
-def cube_review(fact_rows: DataFrame, dim_date: DataFrame, dim_business: DataFrame,
+def cube_review(fact_rows: DataFrame, dim_date: DataFrame | None, dim_business: DataFrame,
                 dim_user: DataFrame) -> DataFrame:
     """Star-joined reviews summed per day, business, user and elite flag."""
     return resolve_cells(cube_cells(fact_rows), dim_date, dim_business, dim_user)
@@ -161,8 +165,13 @@ def dice_restaurants_by_state(cube: DataFrame, dim_business: DataFrame, lo: int
 # ---------------------------------------------------------------- warehouse-bound entry points
 
 def build_cube(wh: Warehouse) -> DataFrame:
-    """The cube of a warehouse, with the date dimension broadcast when its size allows."""
-    return cube_review(wh.fact_review, broadcast_if_small(wh.dim_date), wh.dim_business, wh.dim_user)
+    """The cube of a warehouse.
+
+    The warehouse's date dimension is built from the days of this same review fact
+    (plus check-in days), so every cell's day resolves and the date join is skipped;
+    that spares every report a scan and unpacking of the check-in lists.
+    """
+    return cube_review(wh.fact_review, None, wh.dim_business, wh.dim_user)
 
 
 def run_cube_review(spark, source_dir: str) -> DataFrame:
