@@ -9,9 +9,12 @@ broadcast back.  Both branches read the same range shuffle, which the planner re
 and a recomputed partition after an executor loss gets the same numbers because the
 range bounds are fixed when the shuffle is planned and ties are identical rows.
 
-Rows that share one key value cannot be split by a range partitioner, so a key value
-repeated across a large share of the rows lands in one partition; sort keys should be
-close to unique (ties here are exact duplicate rows).
+Tied rows are exact copies, so which copy takes which number does not matter, but a
+range partitioner cannot split a run of equal keys: a group of copies holding a large
+share of the table would land in one task.  Each row therefore carries its position in
+the input as a last, hidden sort key, which lets the range bounds fall inside such a
+run.  The position is fixed by the input's own partitioning and order, so the input
+should be a scan or a narrow derivation of one (as the check-in fact is).
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ def dense_row_numbers(df: DataFrame, order_by: Sequence[str], name: str,
     """Add ``name``: 1..n without gaps, ascending by ``order_by`` (binary string order)."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = [*order_by, "_copy"]
     ordered = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_copy", F.monotonically_increasing_id())
+        .repartitionByRange(n, *spread)
+        .sortWithinPartitions(*spread)
         .withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rowid"), _POS_BITS))
         .withColumn("_pos", F.col("_rowid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
@@ -45,5 +50,5 @@ def dense_row_numbers(df: DataFrame, order_by: Sequence[str], name: str,
     return (
         ordered.join(F.broadcast(offsets), on="_part", how="inner")
         .withColumn(name, F.col("_before") + F.col("_pos") + 1)
-        .drop("_rowid", "_part", "_pos", "_before")
+        .drop("_copy", "_rowid", "_part", "_pos", "_before")
     )
