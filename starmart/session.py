@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Streaming totals keep their state in RocksDB, off the JVM heap, so state can outgrow memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
@@ -23,8 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Adaptive execution stays on so that joins against small dimensions become
     broadcast joins at run time, skewed join partitions are split and shuffle
-    partitions are coalesced.  The session time zone is UTC: keys are built from
-    wall-clock text, and arrival instants are compared in UTC.
+    partitions are coalesced.  Streaming state lives in RocksDB.  The session time
+    zone is UTC: keys are built from wall-clock text, and arrival instants are
+    compared in UTC.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -36,6 +39,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -52,11 +52,15 @@ def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str], buckets: in
     """
     spark = updates.sparkSession
     columns = updates.columns
-    new = updates.withColumn("bucket", hash_bucket(key, buckets))
+    # The updates feed three branches below; keep them so their plan runs once.
+    new = updates.withColumn("bucket", hash_bucket(key, buckets)).persist()
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
         stored = None
+    if stored is not None and new.isEmpty():
+        new.unpersist()
+        return
     if stored is None:
         merged = new
     else:
@@ -64,5 +68,7 @@ def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str], buckets: in
         old = stored.join(F.broadcast(touched), on="bucket", how="left_semi")
         kept = old.join(new.select(*key), on=list(key), how="left_anti")
         merged = kept.select(*columns, "bucket").unionByName(new.select(*columns, "bucket"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Gather each bucket's rows into few files; adaptive execution splits a large bucket.
+    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").format("parquet").save(path))
+    new.unpersist()
