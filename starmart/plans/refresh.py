@@ -216,7 +216,7 @@ class FactStore:
             old = read_table(self.spark, self.path).where(F.col("bucket").isin(touched))
             kept = old.join(new.select("review_id"), on="review_id", how="left_anti")
             merged = kept.select(*FACT_REVIEW_COLUMNS, "bucket").unionByName(new.select(*FACT_REVIEW_COLUMNS, "bucket"))
-            _overwrite_partitions(merged, self.path, "bucket")
+            _overwrite_partitions(merged.hint("rebalance", "bucket"), self.path, "bucket")
         new.unpersist()
 
     def table(self) -> DataFrame:

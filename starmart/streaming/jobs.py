@@ -156,6 +156,8 @@ def daily_review_watermark_stream(reviews: DataFrame, dim_user: DataFrame, path:
 
 def fold_batch(store: CubeStore, reviews: DataFrame, batch_id: int) -> None:
     """Fold one batch of reviews into the stored cube, skipping months it already reached."""
+    if reviews.isEmpty():
+        return
     facts = fact_review(reviews)
     dates = store.extend_dates(facts)
     delta = with_year_month(cube_review(facts, broadcast_if_small(dates), store.dim_business(), store.dim_user()))
