@@ -7,7 +7,9 @@ their anchor wherever they occur. The search then runs in three exchanges of com
    anchor and one of the whole stretch that the windows cover. An anchor that only one document has
    rules out all its windows. A stretch that an earlier document has too settles them all as repeats.
 2. What is left are stretches that share their anchor with a different stretch: the edges of
-   repeats. Their windows travel one by one and are settled by their own fingerprint.
+   repeats. Their text travels by anchor to a function that compares their windows. Where there is no
+   such function, or an anchor has very many different stretches, the windows travel one by one,
+   spread over all tasks, and are settled by their own fingerprints.
 3. The settled windows return to their documents.
 
 Each task first settles what its own documents decide, so a passage that a third of all documents
@@ -34,13 +36,24 @@ Rank = Callable[[np.ndarray, SpanHash, int], np.ndarray]
 #: Makes result rows of some rows (id, text), the offsets of their units and which units are repeats.
 Finish = Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]
 
-_ENTRIES = "part int, kind int, key binary, stretch binary, doc binary, tag binary, start binary, count binary"
-_SETTLED, _STRETCH, _WINDOW = 0, 1, 2
-_WIDTHS = {"key": 6, "stretch": 6, "doc": 8, "tag": 4, "start": 5, "count": 1}
+#: Gets stretches of text end to end and the starts of all windows in them; names equal windows alike.
+SameWindows = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
+#: An anchor with more different stretches than this in one part is settled by window fingerprints.
+CROWDED = 2000
 
-def _write(kind: int, part: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each part, holding its entries ordered by document."""
+_ENTRIES = "part int, kind int, text binary, key binary, stretch binary, doc binary, tag binary, start binary, count binary"
+_SETTLED, _STRETCH, _WINDOW, _TEXT = 0, 1, 2, 3
+_WIDTHS = {"key": 6, "stretch": 6, "doc": 8, "tag": 2, "start": 5, "count": 1}
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of each range, end to end."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def _write(kind: int, part: np.ndarray, text: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each part, holding its entries ordered by document; text: bytes, and start and size of each entry's."""
     if not len(part):
         return
     order = np.lexsort((columns["start"], columns["tag"], columns["doc"], part))
@@ -57,7 +70,14 @@ def _write(kind: int, part: np.ndarray, **columns: np.ndarray) -> Iterator[pa.Re
             else:
                 piece = values[a:b].astype(np.uint64)
                 out[name].append(pack(np.diff(piece, prepend=np.uint64(0)) if name == "doc" else piece, width))
-    yield pa.RecordBatch.from_arrays([pa.array(out["part"], pa.int32()), pa.array(out["kind"], pa.int32()), *(pa.array(out[k], pa.binary()) for k in _WIDTHS)], names=["part", "kind", *_WIDTHS])
+    out["text"] = [b""] * len(cuts)
+    if text:
+        data, begin, size = text[0], text[1][order], text[2][order]
+        out["text"] = [data[_ranges(begin[a:b], size[a:b])].tobytes() for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True)]
+    yield pa.RecordBatch.from_arrays([pa.array(out[x.name], x.type) for x in _SCHEMA], schema=_SCHEMA)
+
+
+_SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("text", pa.binary()), *((k, pa.binary()) for k in _WIDTHS)])
 
 
 def _read(table: pa.Table, kind: int) -> dict[str, np.ndarray]:
@@ -102,7 +122,7 @@ def _anchors(rank: np.ndarray, candidates: int) -> np.ndarray:
 
 def _tags(hashes: SpanHash, offsets: np.ndarray) -> np.ndarray:
     """Tells apart rows that share a document id."""
-    return mix(hashes.spans(offsets[:-1], offsets[1:]) + np.diff(offsets).astype(np.uint64)) >> np.uint64(32)
+    return mix(hashes.spans(offsets[:-1], offsets[1:]) + np.diff(offsets).astype(np.uint64)) >> np.uint64(48)
 
 
 def _doc_part(doc: np.ndarray, parts: int) -> np.ndarray:
@@ -113,13 +133,14 @@ def _key_part(key: np.ndarray, parts: int) -> np.ndarray:
     return (mix(key) % np.uint64(parts)).astype(np.int64)
 
 
-def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int, context: int, units: Units, rank: Rank, finish: Finish, schema: str, parts: int | None = None) -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int, context: int, units: Units, rank: Rank, finish: Finish, schema: str, same_windows: SameWindows | None = None, parts: int | None = None) -> DataFrame:
     """Find the units of each document that a window of `length` units covers if an earlier document has it too.
 
     A window is `length` neighbouring units of one row; earlier means a smaller id. Rows without an
     id come after all others; rows that share an id never make each other repeats, and equal rows
     get equal results. Null texts have no units.
 
+    `same_windows` may compare windows by their text where units are bytes.
     `finish` makes the rows of the result, which have the columns of `schema`.
     `parts` is how many parts the texts and fingerprints are dealt into, by default four for each
     shuffle partition of the session; a part is handled by one task in one piece.
@@ -155,7 +176,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
                 yield from _write(_STRETCH, _key_part(entry["key"][~later], parts), **_take(entry, ~later))
 
     def to_docs(kind: int, entries: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield from _write(kind, _doc_part(entries["doc"], parts), **{k: entries[k] for k in ("doc", "tag", "start", "count")})
+        yield from _write(kind, _doc_part(entries["doc"], parts), **{k: entries[k] for k in (*(["key"] if kind == _TEXT else []), "doc", "tag", "start", "count")})
 
     def match_stretches(table: pa.Table) -> pa.Table:
         out = list(to_docs(_SETTLED, _read(table, _SETTLED)))
@@ -171,8 +192,11 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
             heads = np.flatnonzero(new_key)
             several = (np.add.reduceat(new.astype(np.int64), heads) > 1) & (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads))
             out += to_docs(_SETTLED, _take(entries, later))
-            out += to_docs(_WINDOW, _take(entries, ~later & several[group]))
-        return pa.Table.from_batches(out, schema=arrow_schema)
+            unsettled = ~later & several[group]
+            crowded = (np.add.reduceat(unsettled.astype(np.int64), heads) > CROWDED)[group] if same_windows else unsettled
+            out += to_docs(_WINDOW, _take(entries, unsettled & crowded))
+            out += to_docs(_TEXT, _take(entries, unsettled & ~crowded))
+        return pa.Table.from_batches(out, schema=_SCHEMA)
 
     def locate(table: pa.Table, entries: dict[str, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, SpanHash, np.ndarray]]:
         """Chunks of the rows of a part, and for each row the range of its entries, which are ordered."""
@@ -187,18 +211,24 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
             row = mix(doc_ids[first:last].astype(np.uint64)) ^ _tags(hashes, at)
             low, high = np.searchsorted(entry_row, row, "left"), np.searchsorted(entry_row, row, "right")
             which = np.repeat(np.arange(last - first), high - low)
-            found = order[np.arange(len(which)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)]
+            found = order[_ranges(low, high - low)]
             yield first, last, doc_ids[first:last], at, which, found, hashes, _tags(hashes, at)
 
     def windows(rows: pa.Table, table: pa.Table) -> pa.Table:
         done = _read(table, _SETTLED)
         out = list(_write(_SETTLED, _key_part(done["doc"].astype(np.uint64), parts), **{k: done[k] for k in ("doc", "tag", "start", "count")}))
+        entries = _read(table, _TEXT)
+        if len(entries["doc"]):
+            data, offsets = utf8(rows[1])
+            for first, _, _, at, which, found, _, _ in locate(rows, entries):
+                entry = _take(entries, found)
+                size = entry["count"].astype(np.int64) - 1 + length
+                out += _write(_TEXT, _key_part(entry["key"], parts), (data, offsets[first] + at[which] + entry["start"].astype(np.int64), size), **{k: entry[k] for k in ("doc", "tag", "start", "count")})
         entries = _read(table, _WINDOW)
         if len(entries["doc"]):
             for _, _, doc_ids, at, which, found, hashes, tags in locate(rows, entries):
                 count = entries["count"][found].astype(np.int64)
-                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                start = np.repeat(entries["start"][found].astype(np.int64), count) + inner
+                start = _ranges(entries["start"][found].astype(np.int64), count)
                 row = np.repeat(which, count)
                 at_unit = at[row] + start
                 key = mix(hashes.spans(at_unit, at_unit + length))
@@ -208,7 +238,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
                 done = _take(entry, later)
                 out += _write(_SETTLED, _key_part(done["doc"].astype(np.uint64), parts), **{k: done[k] for k in ("doc", "tag", "start", "count")})
                 out += _write(_WINDOW, _key_part(entry["key"][~later], parts), **_take(entry, ~later))
-        return pa.Table.from_batches(out, schema=arrow_schema)
+        return pa.Table.from_batches(out, schema=_SCHEMA)
 
     def match_windows(table: pa.Table) -> pa.Table:
         out = list(to_docs(_SETTLED, _read(table, _SETTLED)))
@@ -216,7 +246,15 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
         if len(entries["doc"]):
             both = mix(entries["key"]) ^ entries["stretch"]
             out += to_docs(_SETTLED, _take(entries, _later(both, entries["doc"])))
-        return pa.Table.from_batches(out, schema=arrow_schema)
+        entries = _read(table, _TEXT)
+        if same_windows and len(entries["doc"]):
+            data = np.frombuffer(b"".join(table.filter(pc.equal(table["kind"], _TEXT))["text"].to_pylist()), np.uint8)
+            count = entries["count"].astype(np.int64)
+            size = count - 1 + length
+            name = same_windows(data, _ranges(np.cumsum(size) - size, count), length)
+            window = {k: np.repeat(entries[k], count) for k in ("doc", "tag")} | {"start": _ranges(entries["start"].astype(np.int64), count), "count": np.ones(len(name), np.uint64)}
+            out += to_docs(_SETTLED, _take(window, _later(name, window["doc"])))
+        return pa.Table.from_batches(out, schema=_SCHEMA)
 
     def gather(rows: pa.Table, table: pa.Table) -> pa.Table:
         entries = _read(table, _SETTLED)
@@ -229,7 +267,6 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
             out.append(finish(rows.slice(first, last - first), at, np.cumsum(edges[:-1]) > 0))
         return pa.Table.from_batches(out)
 
-    arrow_schema = pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((k, pa.binary()) for k in _WIDTHS)])
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string").alias(text_col))
     dealt = texts.withColumn("part", F.pmod(F.coalesce(F.col(id_col), F.lit(int(NO_ID))), F.lit(parts)).cast("int"))
     by_doc = lambda: dealt.groupBy("part")
