@@ -142,10 +142,10 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
 
     `same_windows` may compare windows by their text where units are bytes.
     `finish` makes the rows of the result, which have the columns of `schema`.
-    `parts` is how many parts the texts and fingerprints are dealt into, by default four for each
-    shuffle partition of the session; a part is handled by one task in one piece.
+    `parts` is how many parts the texts and fingerprints are dealt into, by default three for every two
+    shuffle partitions of the session; a part is handled by one task in one piece.
     """
-    parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = parts or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2 + 1
     candidates = length - context + 1
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
