@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
-from starmart.llm.text import chunks, pack, unpack, utf8, word_codes, word_table, words
+from starmart.llm.text import LOWER, TERM_BYTES, chunks, pack, unpack, utf8, word_codes, words
 
 #: Words of a phrase; a benchmark item of fewer words is one phrase.
 PHRASE_WORDS = 10
@@ -25,16 +25,13 @@ PHRASE_WORDS = 10
 #: Bytes of benchmark text searched for in one pass, and so the bound of what each task is sent.
 BLOCK_BYTES = 4 << 20
 
-_TERM_BYTES = word_table(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _TERM_MASK = np.uint64((1 << 48) - 1)
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 48-bit code for each term and the first term of each row."""
-    data = _LOWER[data]
-    start, end, at = words(data, offsets, _TERM_BYTES)
+    data = LOWER[data]
+    start, end, at = words(data, offsets, TERM_BYTES)
     return word_codes(data, start, end) & _TERM_MASK, at
 
 

@@ -108,6 +108,14 @@ def word_table(separators: bytes) -> np.ndarray:
     return table
 
 
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+#: Words made of lower-case ASCII letters, digits and characters beyond ASCII.
+TERM_BYTES = word_table(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and for each row the index of its first word.
 
