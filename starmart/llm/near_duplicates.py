@@ -37,6 +37,9 @@ BLOCK = 1024
 #: N-grams that are compared at once.
 COLUMNS = 1 << 13
 
+#: Bits of the bitmap that tells which sets may be in a cluster: 4 MB, whatever the input.
+MEMBER_BITS = 1 << 25
+
 _WORD_BYTES = word_table(b" \t\n\v\f\r")
 
 
@@ -131,6 +134,22 @@ def _links(grams: list[np.ndarray], similarity: float) -> np.ndarray:
     return linked
 
 
+def _possible_members(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most sets that are in no cluster before they are shuffled, by a bitmap of fixed size; keep all members."""
+    bit = F.pmod("print", F.lit(MEMBER_BITS))
+    marks = np.zeros(MEMBER_BITS // 8, np.uint8)
+    for row in members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+        marks[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    shared = sets.sparkSession.sparkContext.broadcast(marks)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.mod(batch.column(0).to_numpy(), MEMBER_BITS)
+            yield batch.filter(pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
+
+    return sets.mapInArrow(keep, "print long, grams binary")
+
+
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, length: int = GRAM_WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Give each document its class and its number of links.
 
@@ -144,13 +163,13 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     bands = bands_for(similarity, recall, BAND_ROWS)
     signed = stored(signatures(docs, id_col, text_col, length, bands, BAND_ROWS), "signatures")
-    keys = signed.filter("size(bands) > 0").groupBy("print").agg(F.first("bands").alias("bands")).select("print", F.posexplode("bands").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.min("print").alias("b"), F.max("print").alias("last")).filter("b != last").drop("last")
-    clusters = components(stored(keys.join(buckets, ["band", "key"]).select(F.col("print").alias("a"), "b").filter("a != b").distinct(), "candidates"))
+    keys = signed.filter("size(bands) > 0").groupBy("print").agg(F.first("bands").alias("bands")).select("print", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("print").alias("b"), F.max("print").alias("last")).filter("b != last").drop("last")
+    clusters = components(stored(keys.join(buckets, "key").select(F.col("print").alias("a"), "b").filter("a != b").distinct(), "candidates"))
     members = clusters.select(F.col("node").alias("print"), F.col("root").alias("cluster")).unionByName(clusters.select(F.col("root").alias("print"), F.col("root").alias("cluster")).distinct())
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = signed.select("print", "grams").join(members, "print").groupBy("print", "cluster").agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
+    sets = _possible_members(signed.select("print", "grams"), members).join(members, "print").groupBy("print", "cluster").agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
     placed = sets.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = placed.select("print", "cluster", "grams", "copies", "blocks", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).withColumn("part", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(parts)))
 
