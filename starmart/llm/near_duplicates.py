@@ -136,7 +136,7 @@ def _links(grams: list[np.ndarray], similarity: float) -> np.ndarray:
 
 def _possible_members(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Leave out most sets that are in no cluster before they are shuffled, by a bitmap of fixed size; keep all members."""
-    bit = F.pmod("print", F.lit(MEMBER_BITS))
+    bit = F.pmod("print", F.lit(MEMBER_BITS)) + 1  # these functions count from 1
     marks = np.zeros(MEMBER_BITS // 8, np.uint8)
     for row in members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
         marks[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
