@@ -151,6 +151,11 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     return docs.select(docs[id_col].cast("long"), docs[text_col].cast("string")).mapInArrow(pack, ", ".join(f"{x} long" for x in names))
 
 
+def default_ranks() -> str:
+    """The byte-level BPE in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def run_pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, with the vocabulary in the folder TOKENIZER_DIR."""
-    return pack_documents(spark.read.parquet(f"{source}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(spark.read.parquet(f"{source}/documents.parquet"), default_ranks())
