@@ -25,6 +25,9 @@ PHRASE_WORDS = 10
 #: Bytes of benchmark text searched for in one pass, and so the bound of what each task is sent.
 BLOCK_BYTES = 4 << 20
 
+#: Positions of rarest terms that are followed up at once.
+CANDIDATES = 1 << 18
+
 _TERM_MASK = np.uint64((1 << 48) - 1)
 
 
@@ -112,6 +115,20 @@ def find_phrases(index: DataFrame, benchmark: pa.Table, length: int = PHRASE_WOR
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, place, rarest, sizes, item, item_ids = query.value
         offsets = np.minimum(rarest, sizes[:, None] - 1) if len(sizes) else rarest
+
+        def match(phrase: np.ndarray, first: np.ndarray, shard: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+            """Phrases and where they begin, from the positions of each one's rarest term."""
+            slot, counts, begin, positions, posting = shard
+            many = counts[first]
+            start = positions[np.arange(many.sum()) + np.repeat(begin[first] - np.cumsum(many) + many, many)] - np.repeat(offsets[phrase, 0], many)
+            phrase = np.repeat(phrase, many)
+            for k in range(1, rarest.shape[1]):
+                least = (slot[place[phrase, rarest[phrase, k]]] << 32) + np.maximum(start + offsets[phrase, k] - slack, 0)
+                at = np.minimum(np.searchsorted(posting, least), len(posting) - 1)
+                found = (posting[at] >= least) & (posting[at] <= least + 2 * slack)
+                phrase, start = phrase[found], start[found]
+            return phrase, start
+
         for batch in batches:
             for shard, n_words, own, counts, positions in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
                 ends = np.cumsum(n_words)
@@ -123,14 +140,9 @@ def find_phrases(index: DataFrame, benchmark: pa.Table, length: int = PHRASE_WOR
                 if not len(phrase):
                     continue
                 first = slot[place[phrase, rarest[phrase, 0]]]
-                many = counts[first]
-                start = positions[np.arange(many.sum()) + np.repeat(begin[first] - np.cumsum(many) + many, many)] - np.repeat(offsets[phrase, 0], many)
-                phrase = np.repeat(phrase, many)
-                for k in range(1, rarest.shape[1]):
-                    least = (slot[place[phrase, rarest[phrase, k]]] << 32) + np.maximum(start + offsets[phrase, k] - slack, 0)
-                    at = np.minimum(np.searchsorted(posting, least), len(posting) - 1)
-                    found = (posting[at] >= least) & (posting[at] <= least + 2 * slack)
-                    phrase, start = phrase[found], start[found]
+                reach = np.cumsum(counts[first]) // CANDIDATES
+                parts = [match(phrase[reach == k], first[reach == k], (slot, counts, begin, positions, posting)) for k in np.unique(reach)]
+                phrase, start = (np.concatenate(x) for x in zip(*parts, strict=True))
                 row = np.searchsorted(ends, start, "right")
                 inside = (start >= 0) & (start + sizes[phrase] <= np.append(ends, 0)[row])
                 phrase, start, row = phrase[inside], start[inside], row[inside]

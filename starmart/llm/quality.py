@@ -8,6 +8,7 @@ fitted to the scaled indicators by dual coordinate descent, and its margins are
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,7 +141,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         for batch in batches:
             texts += [np.frombuffer(x, np.uint32).astype(np.int64) for x in batch.column(0).to_pylist()]
             marks += batch.column(1).to_pylist()
-        order = sorted(range(len(texts)), key=lambda i: (texts[i].tobytes(), marks[i]))
+        order = sorted(range(len(texts)), key=lambda i: (zlib.crc32(texts[i]), len(texts[i]), marks[i]))
         texts, label = [texts[i] for i in order], np.array([marks[i] for i in order], int)
         w = support_vectors(texts, label, scale)
         slope, intercept = calibrate(margins(w, scale, texts), label) if len(texts) else (1.0, 0.0)

@@ -7,7 +7,6 @@ same whatever its length and equal spans have equal hashes in every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +21,17 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _BASE_INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
+#: Powers of the base and of its inverse, as many as have been needed so far.
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(12, (n + 1).bit_length()))
+    if len(_powers[0]) <= n:
+        for i, base in enumerate((_BASE, _BASE_INVERSE)):
+            steps = np.full(max(n + 1, CHUNK_BYTES + 1), base, np.uint64)
+            steps[0] = 1
+            _powers[i] = np.cumprod(steps, dtype=np.uint64, out=steps)
+    return _powers[0], _powers[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

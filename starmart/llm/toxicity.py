@@ -7,6 +7,7 @@ weights of weak ones to exactly zero, so the model that goes to all tasks is sma
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,7 +60,7 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES) -> np
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            x = np.append(rows[i], DIMENSIONS)
+            x = np.append(rows[i], np.uint32(DIMENSIONS))
             own_z, own_n = z[x], n[x]
             w = weights(own_z, own_n)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
@@ -75,9 +76,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
         for batch in batches:
-            texts += [np.frombuffer(x, np.uint32).astype(np.int64) for x in batch.column(0).to_pylist()]
+            texts += [np.frombuffer(x, np.uint32) for x in batch.column(0).to_pylist()]
             marks += batch.column(1).to_pylist()
-        order = sorted(range(len(texts)), key=lambda i: (texts[i].tobytes(), marks[i]))
+        order = sorted(range(len(texts)), key=lambda i: (zlib.crc32(texts[i]), len(texts[i]), marks[i]))
         w = ftrl([texts[i] for i in order], np.array([marks[i] for i in order]))
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], names=["feature", "weight"])
