@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from .profile import THETA_LG_ENTRIES, sketch_input
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, max_tracked: int = 65536) -> DataFrame:
+#: Items that the largest frequent-items sketch tracks.
+MAX_TRACKED = 1_000_000
+
+
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys whose share of all rows (NULL keys included in the total) reaches ``min_share``.
 
-    A frequent-items sketch of ``max_tracked`` entries bounds the count error of any
-    item by about total / max_tracked, so with the default, an item holding 0.5% of
-    the rows is estimated within about 0.2% (relative) of its true share.  Output:
-    ``key``, ``est_share``.
+    The frequent-items sketch tracks many times as many items as can reach the share,
+    so a key at the bound is estimated within about 2% (relative) of its true share.
+    A share too small for the largest sketch is refused.  Output: ``key``, ``est_share``.
     """
     # At most 1 / min_share keys can reach the share, so twice that many candidates suffice.
-    k = min(max_tracked, max(1, math.ceil(2 / min_share)))
+    k = max(1, math.ceil(2 / min_share))
+    max_tracked = max(65536, 25 * k)
+    if max_tracked > MAX_TRACKED:
+        raise ValueError(f"min_share must be at least {50 / MAX_TRACKED:.1e}; count the keys exactly below that")
     counted = df.agg(
         F.expr(f"approx_top_k(`{key}`, {k}, {max_tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_total"),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..operators import relational
-from ..operators.joins import broadcast_if_small
 from ..schemas import CUBE_COLUMNS, CUBE_KEYS
 from .warehouse import WAREHOUSE_SQL, Warehouse, calendar_columns
 
@@ -180,7 +179,7 @@ def run_cube_review(spark, source_dir: str) -> DataFrame:
 
 def run_star_join_reviews(spark, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return star_join_reviews(wh.fact_review, broadcast_if_small(wh.dim_date), wh.dim_business, wh.dim_user)
+    return star_join_reviews(wh.fact_review, wh.dim_date, wh.dim_business, wh.dim_user)
 
 
 def run_rollup_by_elite(spark, source_dir: str) -> DataFrame:

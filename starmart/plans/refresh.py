@@ -26,7 +26,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import keys
-from ..operators.joins import broadcast_if_small
 from ..schemas import CUBE_COLUMNS, FACT_REVIEW_COLUMNS
 from ..session import run_dir
 from ..sources.store import read_table, write_table
@@ -106,8 +105,7 @@ class CubeStore:
         """Fold new reviews into the stored cube; returns how many of them the cube counts."""
         facts = fact_review(new_reviews)
         dates = self.extend_dates(facts)
-        delta = with_year_month(cube_review(facts, broadcast_if_small(dates), self.dim_business(),
-                                            self.dim_user())).cache()
+        delta = with_year_month(cube_review(facts, dates, self.dim_business(), self.dim_user())).cache()
         months = delta.groupBy("year_month").agg(F.sum("n_reviews").alias("n")).collect()
         counted = sum(r["n"] for r in months)
         if months:
@@ -117,11 +115,17 @@ class CubeStore:
             else:
                 touched = stored.where(F.col("year_month").isin([r["year_month"] for r in months]))
                 merged = with_year_month(merge_cells(touched, delta))
-            _overwrite_partitions(merged.select(*CUBE_COLUMNS, "year_month").hint("rebalance", "year_month"),
+            _overwrite_partitions(self.stamped(merged).hint("rebalance", "year_month"),
                                   self.cube_path, "year_month")
         delta.unpersist()
         return counted
 
+    @staticmethod
+    def stamped(cells: DataFrame, stream: str | None = None, batch: int | None = None) -> DataFrame:
+        """Cells as they are stored: with the stream and batch that changed their month last, if any."""
+        return cells.select(*CUBE_COLUMNS, "year_month", F.lit(stream).cast("string").alias("applied_stream"),
+                            F.lit(batch).cast("long").alias("applied_batch"))
+
     def cube_cells(self) -> int:
         stored = self.cube()
         return 0 if stored is None else stored.count()

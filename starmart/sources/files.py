@@ -28,6 +28,7 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (spark.read.schema(schemas.SOURCES[name])
             .option("mode", "FAILFAST")
             .option("timestampFormat", ISO_TIMESTAMP)
+            .option("maxStringLen", str(2**31 - 1))
             .json(path))
 
 

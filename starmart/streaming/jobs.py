@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import keys
-from ..operators.joins import broadcast_if_small
 from ..plans.cube import cube_review, merge_cells
 from ..plans.layout import with_year_month
 from ..plans.refresh import CubeStore
@@ -76,8 +75,7 @@ def late_reviews(reviews: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataF
     """
     rows = reviews.select("review_id", keys.date_key("date").alias("date_id"), "loaded_at") \
         .where(F.col("date_id").isNotNull())
-    midnight_micros = F.unix_micros(F.to_timestamp(F.col("date_id"), "yyyyMMdd"))
-    elapsed = F.unix_micros(F.col("loaded_at")) - midnight_micros
+    elapsed = F.unix_micros(F.col("loaded_at")) - keys.key_day_start_micros("date_id")
     day = F.lit(86_400_000_000)
     return (rows.where(elapsed > F.lit(after_days) * day)
             .select("review_id", "date_id", "loaded_at",
@@ -114,7 +112,7 @@ def checkin_count_stream(checkins: DataFrame, path: str, checkpoint: str, bucket
 
 
 def _with_elite(facts: DataFrame, dim_user: DataFrame) -> DataFrame:
-    users = broadcast_if_small(dim_user.select("user_id", "elite"))
+    users = dim_user.select("user_id", "elite")
     return facts.join(users, on="user_id", how="left").withColumn("elite", F.coalesce("elite", F.lit(0)))
 
 
@@ -155,17 +153,23 @@ def daily_review_watermark_stream(reviews: DataFrame, dim_user: DataFrame, path:
 # ---------------------------------------------------------------- review cube
 
 def fold_batch(store: CubeStore, reviews: DataFrame, batch_id: int) -> None:
-    """Fold one batch of reviews into the stored cube, skipping months it already reached."""
+    """Fold one batch of reviews into the stored cube, skipping months it already reached.
+
+    A batch is known by its number and its stream, whose identity its checkpoint keeps, so a stream
+    that starts from a new checkpoint never takes its batches for those of an earlier one.
+    """
+    stream = reviews.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     if reviews.isEmpty():
         return
     facts = fact_review(reviews)
     dates = store.extend_dates(facts)
-    delta = with_year_month(cube_review(facts, broadcast_if_small(dates), store.dim_business(), store.dim_user()))
-    delta = delta.cache()
+    cached = with_year_month(cube_review(facts, dates, store.dim_business(), store.dim_user())).cache()
+    delta = cached
     stored = store.cube()
     if stored is not None:
-        done = stored.where(F.col("applied_batch") >= batch_id).select("year_month").distinct()
-        delta = delta.join(F.broadcast(done), on="year_month", how="left_anti")
+        reached = (F.col("applied_stream") == stream) & (F.col("applied_batch") >= batch_id)
+        done = stored.where(reached).select("year_month").distinct()
+        delta = delta.join(done, on="year_month", how="left_anti")
     # The months a batch touches are bounded by the calendar, not by the data volume.
     months = [r[0] for r in delta.select("year_month").distinct().collect()]
     if months:
@@ -173,11 +177,11 @@ def fold_batch(store: CubeStore, reviews: DataFrame, batch_id: int) -> None:
             merged = delta
         else:
             merged = with_year_month(merge_cells(stored.where(F.col("year_month").isin(months)), delta))
-        out = merged.select(*CUBE_COLUMNS, "year_month").withColumn("applied_batch", F.lit(batch_id).cast("long"))
+        out = store.stamped(merged, stream, batch_id)
         (out.hint("rebalance", "year_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
          .format("parquet").save(store.cube_path))
-    delta.unpersist()
+    cached.unpersist()
 
 
 def cube_stream(reviews: DataFrame, store: CubeStore, checkpoint: str,
