@@ -4,9 +4,8 @@ the stored review fact, without rebuilding from all reviews.
 The stored cube is split into ``year_month`` folders.  A refresh sums the new reviews
 into cube cells, merges them with the stored cells of the months they touch (sums
 merge, so the result equals a full rebuild), and replaces only those months with a
-dynamic partition overwrite.  Spark writes the replacement months into a staging
-folder and moves them into place when the job commits, so readers see either the old
-or the new version of a month, never a half-written one.
+dynamic partition overwrite.  Spark replaces the months one by one when the
+job commits, so readers should wait until a refresh has ended.
 
 Before the new reviews are joined, the stored date dimension is extended with their
 days; otherwise reviews on days seen for the first time would find no date row.
