@@ -24,9 +24,9 @@ from ..schemas import CUBE_COLUMNS, CUBE_KEYS
 from .warehouse import WAREHOUSE_SQL, Warehouse, calendar_columns
 
 
-def cube_cells(fact_rows: DataFrame) -> DataFrame:
-    """Sum review measures per (date_id, business_id, user_id), counting the reviews."""
-    return fact_rows.groupBy(*CUBE_KEYS).agg(
+def cube_cells(fact_rows: DataFrame, *also: str) -> DataFrame:
+    """Sum review measures per (date_id, business_id, user_id) and ``also``, counting the reviews."""
+    return fact_rows.groupBy(*CUBE_KEYS, *also).agg(
         F.sum("stars_measure").alias("total_stars"),
         F.sum("useful_measure").alias("total_useful"),
         F.sum("funny_measure").alias("total_funny"),
@@ -37,7 +37,7 @@ def cube_cells(fact_rows: DataFrame) -> DataFrame:
 
 
 def resolve_cells(cells: DataFrame, dim_date: DataFrame | None, dim_business: DataFrame,
-                  dim_user: DataFrame) -> DataFrame:
+                  dim_user: DataFrame, *also: str) -> DataFrame:
     """Keep cells whose keys resolve in all three dimensions and attach ``user_type``.
 
     ``dim_date`` may be None when it is known to hold every day of the cells, as the
@@ -46,7 +46,7 @@ def resolve_cells(cells: DataFrame, dim_date: DataFrame | None, dim_business: Da
     kept = cells if dim_date is None else relational.keep_matching(cells, dim_date, "date_id")
     kept = relational.keep_matching(kept, dim_business, "business_id")
     users = dim_user.select("user_id", F.col("elite").alias("user_type"))
-    return kept.join(users, on="user_id", how="inner").select(*CUBE_COLUMNS)
+    return kept.join(users, on="user_id", how="inner").select(*CUBE_COLUMNS, *also)
 
 
 def cube_review(fact_rows: DataFrame, dim_date: DataFrame | None, dim_business: DataFrame,

@@ -1,23 +1,23 @@
 """Incremental maintenance: fold new reviews into the stored cube and merge them into
 the stored review fact, without rebuilding from all reviews.
 
-The stored cube is split into ``year_month`` folders.  A refresh sums the new reviews
-into cube cells, merges them with the stored cells of the months they touch (sums
-merge, so the result equals a full rebuild), and replaces only those months with a
-dynamic partition overwrite.  Spark replaces the months one by one when the
-job commits, so readers should wait until a refresh has ended.
+The stored cube lies in parts by ``year_month``.  A refresh sums the new reviews into
+cube cells, merges them with the stored cells of the months they touch (sums merge, so
+the result equals a full rebuild), and replaces those months together.  Readers see the
+cube as it was before or after a refresh, never in between.
 
 Before the new reviews are joined, the stored date dimension is extended with their
 days; otherwise reviews on days seen for the first time would find no date row.
 
-The stored review fact is split into hash buckets of ``review_id``, so a merge
-rewrites only the buckets that new reviews fall into and a review id always lives
-in exactly one bucket.  Replaying a merge replaces rows with themselves.
+The stored review fact lies in hash buckets of ``review_id``.  New reviews get files of
+their own; a merge rewrites only the buckets that hold a review it replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,27 +27,14 @@ from pyspark.sql.utils import AnalysisException
 from ..functions import keys
 from ..schemas import CUBE_COLUMNS, FACT_REVIEW_COLUMNS
 from ..session import run_dir
-from ..sources.store import read_table, write_table
-from .cube import CUBE_REVIEW_SQL, cube_review, merge_cells
+from ..sources.store import PartTable, bucket_table, read_table, store_and_read, upsert_by_key, write_table
+from .cube import CUBE_REVIEW_SQL, cube_cells, merge_cells, resolve_cells
 from .layout import with_year_month
 from .warehouse import WAREHOUSE_SQL, FACT_REVIEW_SQL, Warehouse, date_attributes, fact_review
 
 UTC = dt.timezone.utc
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).format("parquet").save(path))
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def arrived_between(reviews: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     """Reviews committed in ``[start, end)``; the range is pushed down to the scan."""
     out = reviews
@@ -64,7 +51,7 @@ class CubeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.cube_path = f"{root}/cube_review"
+        self.table = PartTable(spark, f"{root}/cube_review", "year_month")
         self.dates_path = f"{root}/dim_date"
         self.business_path = f"{root}/dim_business"
         self.user_path = f"{root}/dim_user"
@@ -83,7 +70,10 @@ class CubeStore:
         return read_table(self.spark, self.user_path)
 
     def dim_date(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.dates_path)
+        try:
+            return read_table(self.spark, self.dates_path)
+        except AnalysisException:
+            return None
 
     def extend_dates(self, facts: DataFrame) -> DataFrame:
         """Append the days of ``facts`` missing from the stored date dimension; return it."""
@@ -98,36 +88,34 @@ class CubeStore:
 
     # cube ------------------------------------------------------------------
     def cube(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.cube_path)
-
-    def fold(self, new_reviews: DataFrame) -> int:
-        """Fold new reviews into the stored cube; returns how many of them the cube counts."""
-        facts = fact_review(new_reviews)
-        dates = self.extend_dates(facts)
-        delta = with_year_month(cube_review(facts, dates, self.dim_business(), self.dim_user())).cache()
+        return self.table.read()
+
+    def fold(self, new_reviews: DataFrame, stream: str | None = None, batch: int = 0) -> int:
+        """Fold new reviews into the stored cube; returns how many of them the cube counts.
+
+        Reviews from a stream come with its id and the number of their batch.  The cube
+        keeps the last number of each stream, so a batch that is repeated after a
+        failure counts once.
+        """
+        if stream is not None:
+            version = self.table.version()
+            if version is not None and version.applied.get(stream, -1) >= batch:
+                return 0
+        cells = cube_cells(fact_review(new_reviews)).persist()
+        delta = with_year_month(resolve_cells(cells, self.extend_dates(cells), self.dim_business(),
+                                              self.dim_user())).persist()
         months = delta.groupBy("year_month").agg(F.sum("n_reviews").alias("n")).collect()
-        counted = sum(r["n"] for r in months)
         if months:
-            stored = self.cube()
-            if stored is None:
-                merged = delta
-            else:
-                touched = stored.where(F.col("year_month").isin([r["year_month"] for r in months]))
-                merged = with_year_month(merge_cells(touched, delta))
-            _overwrite_partitions(self.stamped(merged).hint("rebalance", "year_month"),
-                                  self.cube_path, "year_month")
+            self.merge(delta, [r["year_month"] for r in months], None if stream is None else {stream: batch})
         delta.unpersist()
-        return counted
+        cells.unpersist()
+        return sum(r["n"] for r in months)
 
-    @staticmethod
-    def stamped(cells: DataFrame, stream: str | None = None, batch: int | None = None) -> DataFrame:
-        """Cells as they are stored: with the stream and batch that changed their month last, if any."""
-        return cells.select(*CUBE_COLUMNS, "year_month", F.lit(stream).cast("string").alias("applied_stream"),
-                            F.lit(batch).cast("long").alias("applied_batch"))
-
-    def cube_cells(self) -> int:
-        stored = self.cube()
-        return 0 if stored is None else stored.count()
+    def merge(self, cells: DataFrame, months: Iterable[str], applied: dict[str, int] | None = None) -> int:
+        """Add cells of these months to the stored ones; returns the stored cube's cell count."""
+        stored = self.table.read(months)
+        merged = cells if stored is None else with_year_month(merge_cells(stored, cells))
+        return self.table.change(merged.select(*CUBE_COLUMNS, "year_month"), months, applied)
 
 
 def start_store(wh: Warehouse, root: str, first_reviews: DataFrame | None) -> CubeStore:
@@ -151,15 +139,6 @@ def refresh_cube(wh: Warehouse, root: str, cutoff: dt.datetime) -> DataFrame:
     return store.cube().select(*CUBE_COLUMNS)
 
 
-def _month_start(label: str) -> dt.datetime:
-    year, month = (int(p) for p in label.split("-"))
-    return dt.datetime(year, month, 1, tzinfo=UTC)
-
-
-def _next_month(start: dt.datetime) -> dt.datetime:
-    return dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1, tzinfo=UTC)
-
-
 REPLAY_SCHEMA = StructType([
     StructField("arrival_month", StringType()),
     StructField("n_arrived", LongType()),
@@ -172,58 +151,46 @@ def replay_cube_by_month(wh: Warehouse, root: str) -> DataFrame:
     """Starting from an empty cube, fold in each UTC arrival month in order.
 
     Returns one row per arrival month with the reviews that arrived, those the cube
-    counts, and the stored cube's cell count after the step.  The months are bounded
-    by the calendar span of the data, and each step is a distributed refresh.
+    counts, and the stored cube's cell count after the step.  All reviews are summed
+    into cells by arrival month in one pass and stored; each step then merges its own
+    month's cells.  The number of steps is bounded by the calendar span of the data.
     """
     store = start_store(wh, root, None)
-    months = [r[0] for r in wh.reviews.select(keys.utc_month("loaded_at").alias("m")).distinct()
-              .orderBy("m").collect()]
-    steps = []
-    for label in months:
-        start = _month_start(label)
-        batch = arrived_between(wh.reviews, start, _next_month(start))
-        n_arrived = batch.count()
-        counted = store.fold(batch)
-        steps.append((label, n_arrived, counted, store.cube_cells()))
+    arrival = keys.utc_month("loaded_at").alias("arrival_month")
+    arrived = wh.reviews.groupBy(arrival).count().orderBy("arrival_month").collect()
+    facts = fact_review(wh.reviews, arrival)
+    dates = store.extend_dates(facts)
+    cells = resolve_cells(cube_cells(facts, "arrival_month"), dates, store.dim_business(), store.dim_user(),
+                          "arrival_month")
+    staged = store_and_read(with_year_month(cells).hint("rebalance", "arrival_month"), f"{root}/arrivals",
+                            ["arrival_month"])
+    counted: dict[str, dict[str, int]] = defaultdict(dict)
+    for r in staged.groupBy("arrival_month", "year_month").agg(F.sum("n_reviews").alias("n")).collect():
+        counted[r["arrival_month"]][r["year_month"]] = r["n"]
+    steps, n_cells = [], 0
+    for label, n_arrived in arrived:
+        months = counted[label]
+        if months:
+            n_cells = store.merge(staged.where(F.col("arrival_month") == label), months)
+        steps.append((label, n_arrived, sum(months.values()), n_cells))
     return wh.spark.createDataFrame(steps, REPLAY_SCHEMA)
 
 
 # ---------------------------------------------------------------- review fact merge
 
-FACT_BUCKETS = 64
-
-
-def bucket_of(review_id, buckets: int):
-    return F.pmod(F.xxhash64(review_id), F.lit(buckets)).cast("int")
-
-
 class FactStore:
-    """The stored review fact, split into hash buckets of ``review_id``."""
+    """The stored review fact, in hash buckets of ``review_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = FACT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
-
-    def _bucketed(self, facts: DataFrame) -> DataFrame:
-        return facts.withColumn("bucket", bucket_of(F.col("review_id"), self.buckets))
-
-    def create(self, reviews: DataFrame) -> None:
-        write_table(self._bucketed(fact_review(reviews)).hint("rebalance", "bucket"), self.path, ["bucket"])
 
     def merge(self, reviews: DataFrame) -> None:
         """Insert reviews whose id is absent, replace those whose id is present."""
-        new = self._bucketed(fact_review(reviews)).cache()
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if touched:
-            old = read_table(self.spark, self.path).where(F.col("bucket").isin(touched))
-            kept = old.join(new.select("review_id"), on="review_id", how="left_anti")
-            merged = kept.select(*FACT_REVIEW_COLUMNS, "bucket").unionByName(new.select(*FACT_REVIEW_COLUMNS, "bucket"))
-            _overwrite_partitions(merged.hint("rebalance", "bucket"), self.path, "bucket")
-        new.unpersist()
+        upsert_by_key(fact_review(reviews), self.path, ["review_id"])
 
     def table(self) -> DataFrame:
-        return read_table(self.spark, self.path).select(*FACT_REVIEW_COLUMNS)
+        return bucket_table(self.spark, self.path).read().select(*FACT_REVIEW_COLUMNS)
 
 
 def incremental_fact_review(wh: Warehouse, path: str, first_cut: dt.datetime,
@@ -231,7 +198,7 @@ def incremental_fact_review(wh: Warehouse, path: str, first_cut: dt.datetime,
     """Create the stored fact from reviews before ``first_cut``, merge the next period,
     then merge everything later, twice."""
     store = FactStore(wh.spark, path)
-    store.create(arrived_between(wh.reviews, None, first_cut))
+    store.merge(arrived_between(wh.reviews, None, first_cut))
     store.merge(arrived_between(wh.reviews, first_cut, second_cut))
     later = arrived_between(wh.reviews, second_cut, None)
     store.merge(later)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import bands, keys, text
@@ -29,8 +29,8 @@ from ..sources.tables import read_source
 
 # ---------------------------------------------------------------- facts
 
-def fact_review(reviews: DataFrame) -> DataFrame:
-    """Review fact: reviews with a valid day, keys and measures copied, text dropped."""
+def fact_review(reviews: DataFrame, *also: Column) -> DataFrame:
+    """Review fact: reviews with a valid day, keys and measures copied, text dropped; ``also`` adds columns."""
     return reviews.select(
         "review_id",
         "user_id",
@@ -41,6 +41,7 @@ def fact_review(reviews: DataFrame) -> DataFrame:
         F.col("cool").alias("cool_measure"),
         text.word_count("text").alias("word_count_measure"),
         keys.date_key("date").alias("date_id"),
+        *also,
     ).where(F.col("date_id").isNotNull())
 
 

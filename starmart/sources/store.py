@@ -1,22 +1,37 @@
-"""Stored tables: Parquet datasets written with Spark's own replace semantics.
+"""Stored tables.
 
-A write to an existing folder replaces it through Spark's commit protocol, so a rerun
-replaces and never appends, and a stopped run leaves the previous complete version
-or the new complete version of each table.
+A table that is written once, whole, is a plain Parquet dataset (``write_table``).
+
+A table that is kept current is a ``PartTable``.  Its rows lie in parts, one for each
+value of a column.  A change writes its rows to a new folder and then publishes a
+version: one small record of all folders that make up the table.  A record is a single
+file that Spark moves into place when it is complete, and readers use the newest one.
+So a change takes effect all at once or, if it was stopped, not at all, and a reader
+that started earlier keeps the version it began with.  One job at a time may change a
+table.  Superseded folders stay until whoever owns the storage clears them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+_VERSION = ("version long, schema string, parts array<struct<part: string, folder: string, n_rows: long>>, "
+            "applied map<string, long>")
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 options: dict[str, str] | None = None) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
+    """Replace the Parquet dataset at ``path`` with ``df``.
+
+    Spark removes the earlier dataset before it writes, so a stopped run has to be repeated.
+    """
     writer = df.write.mode("overwrite").format("parquet")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
@@ -36,39 +51,84 @@ def store_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return read_table(df.sparkSession, path)
 
 
+class PartTable:
+    """A table under ``path`` in parts by ``column``, whose values are plain words or numbers, never NULL."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark = spark
+        self.path = path
+        self.column = column
+
+    def version(self) -> Row | None:
+        """The newest version: its number, folders, and the last batch applied from each stream."""
+        try:
+            records = self.spark.read.schema(_VERSION).json(f"{self.path}/versions")
+        except AnalysisException:
+            return None
+        return records.orderBy(F.desc("version")).first()
+
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame | None:
+        """The table, or only these parts of it; None before the first change."""
+        version = self.version()
+        if version is None:
+            return None
+        wanted = None if parts is None else {str(p) for p in parts}
+        folders = [f"{self.path}/parts/{p.folder}" for p in version.parts if wanted is None or p.part in wanted]
+        schema = StructType.fromJson(json.loads(version.schema))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/parts")
+        return reader.parquet(*folders).select(*schema.names)
+
+    def change(self, rows: DataFrame, replaced: Iterable[object] = (), applied: dict[str, int] | None = None) -> int:
+        """Add ``rows`` in place of all earlier rows of the parts ``replaced``; returns the table's row count.
+
+        ``applied`` notes the number of the last batch taken from a stream, by the stream's id.
+        """
+        before = self.version()
+        write = f"write={uuid4().hex}"
+        # Gather each part's rows into few files; adaptive execution splits a large part.
+        (rows.hint("rebalance", self.column).write.partitionBy(self.column)
+         .parquet(f"{self.path}/parts/{write}"))
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/parts/{write}")
+        gone = {str(p) for p in replaced}
+        parts = [p.asDict() for p in before.parts if p.part not in gone] if before else []
+        parts += [{"part": str(r[0]), "folder": f"{write}/{self.column}={r[0]}", "n_rows": r[1]}
+                  for r in written.groupBy(self.column).count().collect()]
+        record = {"version": before.version + 1 if before else 0, "schema": rows.schema.json(), "parts": parts,
+                  "applied": {**(before.applied if before else {}), **(applied or {})}}
+        (self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(record)).alias("value"))
+         .write.mode("append").text(f"{self.path}/versions"))
+        return sum(p["n_rows"] for p in parts)
+
+
 def hash_bucket(columns: Sequence[str], buckets: int):
     """Bucket number of a key, stable across runs and sessions."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+def bucket_table(spark: SparkSession, path: str) -> PartTable:
+    """A table in hash buckets of its key, as ``upsert_by_key`` keeps it."""
+    return PartTable(spark, path, "bucket")
+
+
 def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
     """Replace the rows of the table at ``path`` whose key is in ``updates``; insert the rest.
 
-    The table is split into hash buckets of ``key``, so an upsert rewrites only the
-    buckets its keys fall into, and a key always lives in exactly one bucket.  The
-    replacement buckets are written by one job with a dynamic partition overwrite,
-    so an interrupted upsert leaves every bucket old or new, and repeating an upsert
-    with the same rows replaces them with themselves.
+    A key always lives in one hash bucket.  Buckets that only gain keys get new files
+    beside the old ones; only buckets that hold a replaced key are written anew.
+    Repeating an upsert replaces its rows with themselves.
     """
-    spark = updates.sparkSession
-    columns = updates.columns
-    # The updates feed three branches below; keep them so their plan runs once.
+    table = bucket_table(updates.sparkSession, path)
+    # The updates feed several branches below; keep them so their plan runs once.
     new = updates.withColumn("bucket", hash_bucket(key, buckets)).persist()
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is not None and new.isEmpty():
-        new.unpersist()
-        return
-    if stored is None:
-        merged = new
-    else:
-        touched = new.select("bucket").distinct()
-        old = stored.join(F.broadcast(touched), on="bucket", how="left_semi")
-        kept = old.join(new.select(*key), on=list(key), how="left_anti")
-        merged = kept.select(*columns, "bucket").unionByName(new.select(*columns, "bucket"))
-    # Gather each bucket's rows into few files; adaptive execution splits a large bucket.
-    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").format("parquet").save(path))
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    old = table.read(touched)
+    if old is None:
+        table.change(new)
+    elif touched:
+        replaced = [r[0] for r in old.join(new.select(*key), list(key), "left_semi")
+                    .select("bucket").distinct().collect()]
+        kept = old.where(F.col("bucket").isin(replaced)).join(new.select(*key), list(key), "left_anti")
+        table.change(kept.select(*new.columns).unionByName(new) if replaced else new, replaced)
     new.unpersist()

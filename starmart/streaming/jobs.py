@@ -11,10 +11,9 @@ stopped and restarted from it at any point:
   their totals in Spark's state store and upsert the changed keys of each batch
   into a stored table.  The upserted values are totals, not increments, so a
   repeated batch writes the same values again.
-- ``cube_stream`` folds each batch into the stored review cube.  Each stored month
-  carries the id of the last batch folded into it, and a batch skips the months
-  that already carry its id, so a batch repeated after a failure counts nothing
-  twice.
+- ``cube_stream`` folds each batch into the stored review cube.  The cube keeps the
+  number of the last batch from each stream and changes together with it, so a
+  batch repeated after a failure counts nothing twice.
 
 No job drops rows for lateness except ``daily_review_watermark_stream``, whose
 point is to finalize old days.  Jobs run with the trigger given by the caller;
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import keys
-from ..plans.cube import cube_review, merge_cells
-from ..plans.layout import with_year_month
 from ..plans.refresh import CubeStore
 from ..plans.warehouse import fact_review, valid_checkins
 from ..schemas import CUBE_COLUMNS
@@ -153,35 +150,14 @@ def daily_review_watermark_stream(reviews: DataFrame, dim_user: DataFrame, path:
 # ---------------------------------------------------------------- review cube
 
 def fold_batch(store: CubeStore, reviews: DataFrame, batch_id: int) -> None:
-    """Fold one batch of reviews into the stored cube, skipping months it already reached.
+    """Fold one batch of reviews into the stored cube, unless it already holds that batch.
 
     A batch is known by its number and its stream, whose identity its checkpoint keeps, so a stream
     that starts from a new checkpoint never takes its batches for those of an earlier one.
     """
     stream = reviews.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    if reviews.isEmpty():
-        return
-    facts = fact_review(reviews)
-    dates = store.extend_dates(facts)
-    cached = with_year_month(cube_review(facts, dates, store.dim_business(), store.dim_user())).cache()
-    delta = cached
-    stored = store.cube()
-    if stored is not None:
-        reached = (F.col("applied_stream") == stream) & (F.col("applied_batch") >= batch_id)
-        done = stored.where(reached).select("year_month").distinct()
-        delta = delta.join(done, on="year_month", how="left_anti")
-    # The months a batch touches are bounded by the calendar, not by the data volume.
-    months = [r[0] for r in delta.select("year_month").distinct().collect()]
-    if months:
-        if stored is None:
-            merged = delta
-        else:
-            merged = with_year_month(merge_cells(stored.where(F.col("year_month").isin(months)), delta))
-        out = store.stamped(merged, stream, batch_id)
-        (out.hint("rebalance", "year_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
-         .format("parquet").save(store.cube_path))
-    cached.unpersist()
+    if not reviews.isEmpty():
+        store.fold(reviews, stream, batch_id)
 
 
 def cube_stream(reviews: DataFrame, store: CubeStore, checkpoint: str,

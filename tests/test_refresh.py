@@ -22,11 +22,11 @@ def test_incremental_fact_equals_rebuild(spark, request, folder):
     assert got.count() == got.select("review_id").distinct().count()
 
 
-def test_replay_steps_and_final_cube(spark, sf_tiny, tmp_path):
-    wh = Warehouse(spark, sf_tiny)
+def test_replay_steps_and_final_cube(spark, sf_small, tmp_path):
+    wh = Warehouse(spark, sf_small)
     report = refresh.replay_cube_by_month(wh, str(tmp_path / "replay"))
-    assert_same_rows(report, refresh.REPLAY_CUBE_BY_MONTH_SQL, sf_tiny)
+    assert_same_rows(report, refresh.REPLAY_CUBE_BY_MONTH_SQL, sf_small)
     cells = [r["n_cells"] for r in report.orderBy("arrival_month").collect()]
     assert cells == sorted(cells)
     final = refresh.CubeStore(spark, str(tmp_path / "replay")).cube().select(*refresh.CUBE_COLUMNS)
-    assert_same_rows(final, refresh.REFRESH_CUBE_SQL, sf_tiny)
+    assert_same_rows(final, refresh.REFRESH_CUBE_SQL, sf_small)
