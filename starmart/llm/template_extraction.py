@@ -2,17 +2,21 @@
 
 Pages of a host come from a few templates. A tag's path in the page is a token, and the pages in which it
 occurs, with how often, are its occurrence vector. Tokens with equal vectors over all pages of a host form an
-equivalence class, because the template puts them there together. Classes whose paths lie inside each other
-nest to the template; between their tags are slots, which each page fills with text of its own. The slot with
-most text that is neither linked nor marked as navigation, notice or the like holds the articles of the host.
+equivalence class, because the template puts them there together. Each container of a class is a slot, which
+pages fill with text of their own and with the classes nested in it. Slots with much text that is neither linked
+nor the same on all pages hold the articles, and their common container is returned. Where a slot holds nothing
+but nested classes, as the body does on a host with several templates, each of these is a template of its own.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import takewhile
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +29,28 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|ifr
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Tags that hold other blocks, and so make up a page's structure.
-CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table tbody thead tr td th figure details dialog fieldset menu".split())
+CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tbody thead tr td th figure details dialog fieldset menu".split())
 
 #: Tags that end a block of text besides those.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre hr figcaption caption summary address legend option".split())
 
 #: Containers that never hold an article's text, by tag and by words in their class, id or role.
-ASIDE_TAGS = frozenset("head nav header footer aside form menu dialog".split())
+ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form header login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
 
+#: A slot holds article text if it has at least one part in so many of the text of the largest slot.
+LEAST_SHARE = 10
+
+_ARTICLE = re.compile(r"/(?:article|main)(?:\.[^/]*)?$")
+_PRIME = (1 << 31) - 1
+
 
 def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """Each block of text of a page with the path of its container and the number of its linked characters.
 
-    Blocks inside containers that never hold an article are left out.
+    An empty text tells that a container starts. Blocks inside containers that never hold an article are left out.
     """
-    path: list[tuple[str, str, bool]] = []
+    path: list[tuple[str, str, bool]] = [("", "", False)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -48,10 +58,11 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text and not (path and path[-1][2]):
-            yield "/".join(p[1] for p in path), text, min(linked, len(text))
+        if text and not path[-1][2]:
+            yield path[-1][1], text, min(linked, len(text))
         linked = 0
 
+    yield "", "", 0
     for tag in _TAG.finditer(html):
         if tag.start() > at:
             parts.append(html[at : tag.start()])
@@ -61,13 +72,15 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if name in CONTAINERS:
             yield from block()
             if tag[2]:
-                depth = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
+                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == name), None)
                 if depth is not None:
                     del path[depth:]
             else:
                 words = [w for m in _NAMES.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-                aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or bool(path and path[-1][2])
-                path.append((name, ".".join([name, *words[:2]]), aside))
+                aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or path[-1][2]
+                path.append((name, f"{path[-1][1]}/{'.'.join([name, *words[:2]])}", aside))
+                if not aside:
+                    yield path[-1][1], "", 0
         elif name in BLOCKS:
             yield from block()
         elif name == "a":
@@ -78,53 +91,114 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-def _holds(path: str, inner: str) -> bool:
-    return inner == path or inner.startswith(f"{path}/")
+class Token(NamedTuple):
+    """A container's path: its occurrence vector, the pages it is on, and the text of its own that is not linked."""
+
+    vector: int
+    pages: int
+    text: int
+
+
+def _outer(path: str) -> Iterator[str]:
+    """The path and those of all containers around it, from the inside."""
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+    yield ""
+
+
+def _common(paths: list[str]) -> str:
+    """The innermost container that holds all paths."""
+    parts = [path.split("/") for path in paths]
+    return "/".join(a for a, _ in takewhile(lambda x: x[0] == x[1], zip(min(parts), max(parts), strict=False)))
+
+
+def article_slots(tokens: dict[str, Token], region: Iterable[str] | None = None) -> list[str]:
+    """The containers that hold the articles, one or more for each template found among the tokens of a region."""
+    region = set(tokens if region is None else region)
+    outermost = {tokens[p].vector for p in region if not p or p.rpartition("/")[0] not in region}
+    members = {p for p in region if tokens[p].vector in outermost}
+    size, nested, classes = Counter(), defaultdict(list), defaultdict(list)
+    for path in region:
+        slot = next(p for p in _outer(path) if p in members)
+        size[slot] += max(tokens[path].text, 0)
+        (classes[tokens[path].vector] if path in members else nested[slot]).append(path)
+    found = []
+    for paths in classes.values():
+        most = max(size[p] for p in paths)
+        if not most:
+            continue
+        large = [p for p in paths if size[p] * LEAST_SHARE >= most]
+        top = _common(large)
+        # Text right beside a slot belongs to it, and so does all of the article around it.
+        around = [p for p in _outer(top) if p in tokens and (tokens[p].text > 0 or _ARTICLE.search(p))]
+        if around or len(large) > 1:
+            slots = [around[-1] if around else top]
+        else:
+            slots = article_slots(tokens, nested[top])
+        found.append((most / tokens[paths[0]].pages, slots))
+    most = max((n for n, _ in found), default=0)
+    return sorted({slot for n, slots in found if n * LEAST_SHARE >= most for slot in slots})
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """For each host of pages (host, page_id, html), the path of the slot that holds its articles."""
+    """For each host of pages (host, page_id, html), the paths of the slots that hold its articles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[str, str], np.ndarray] = defaultdict(lambda: np.zeros(4, np.int64))
+        totals: dict[tuple[str, str], list[int]] = {}
         for batch in batches:
-            for host, vector, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                blocks, texts = Counter(), Counter()
+            for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                occurs, texts, sums = Counter(), Counter(), Counter()
                 for path, text, linked in read_blocks(html or ""):
-                    blocks[path] += 1
+                    occurs[path] += not text
                     texts[path] += len(text) - 2 * linked
-                containers = {"/".join(path.split("/")[: i + 1]) for path in blocks for i in range(path.count("/") + 1)}
-                for path in containers:
-                    totals[host, path] += (1, vector, sum(n for inner, n in texts.items() if _holds(path, inner)), texts[path])
+                    sums[path] = crc32(text.encode("utf-8", "replace"), sums[path])
+                for path, n in occurs.items():
+                    total = totals.setdefault((host, path), [0, 0, 0, sums[path], sums[path]])
+                    total[:] = total[0] + 1, total[1] + page * n % _PRIME, total[2] + texts[path], min(total[3], sums[path]), max(total[4], sums[path])
             if len(totals) > 100_000:
                 yield write(totals)
         yield write(totals)
 
-    def write(totals: dict[tuple[str, str], np.ndarray]) -> pa.RecordBatch:
-        keys, values = [*totals], np.array([*totals.values()], np.int64).reshape(-1, 4)
+    def write(totals: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
+        keys, values = [*totals], np.array([*totals.values()], np.int64).reshape(-1, 5)
         totals.clear()
-        return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()), *map(pa.array, values.T)], names=["host", "path", "pages", "vector", "inside", "own"])
-
-    # A sum of hashes of page ids, kept below 2**62 / pages, stands for an occurrence vector.
-    tokens = pages.select("host", (F.xxhash64("page_id") % (1 << 30)).alias("vector"), "html").mapInArrow(count, "host string, path string, pages long, vector long, inside long, own long")
-    summed = tokens.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "inside", "own")))
-    # A class is represented by its innermost path with text of its own: the outer ones are its frame.
-    slot = F.max_by("path", F.struct(F.col("own"), F.col("path"))).alias("slot")
-    classes = summed.groupBy("host", "pages", "vector").agg(slot, F.max("own").alias("own"))
-    return classes.groupBy("host").agg(F.max_by("slot", F.struct("own", "slot")).alias("slot"))
-
-
-def extract_text(html: str | None, slot: str | None) -> str:
-    """The blocks of a page inside the slot of its host; a page without that slot gives those of its own largest one."""
-    blocks = [*read_blocks(html or "")]
-    inside = [text for path, text, _ in blocks if slot and _holds(slot, path)]
-    if not inside and blocks:
-        own: Counter = Counter()
-        for path, text, linked in blocks:
-            own[path] += len(text) - 2 * linked
-        largest = max(own, key=lambda p: (own[p], p))
-        inside = [text for path, text, _ in blocks if _holds(largest, path)]
-    return "\n".join(inside)
+        return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()), *map(pa.array, values.T)], names=["host", "path", "pages", "vector", "text", "low", "high"])
+
+    def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = []
+            for rows in batch.column(1).to_pylist():
+                # Text that is the same on all pages is the template's own, unless the pages are copies of each other.
+                varies = any(r["varies"] and r["text"] > 0 for r in rows)
+                slots.append(article_slots({r["path"]: Token(r["vector"], r["pages"], r["text"] if r["varies"] or not varies else 0) for r in rows}))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.string()))], names=["host", "slots"])
+
+    # A sum of hashes of page ids, each times the occurrences on the page, stands for an occurrence vector.
+    tokens = pages.select("host", F.pmod(F.xxhash64("page_id"), F.lit(_PRIME)).alias("page"), "html").mapInArrow(count, "host string, path string, pages long, vector long, text long, low long, high long")
+    summed = tokens.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "text")), (F.min("low") < F.max("high")).alias("varies"))
+    # What is on one page only is no template.
+    shared = summed.filter("pages > 1").groupBy("host").agg(F.collect_list(F.struct("path", "vector", "pages", "text", "varies")).alias("tokens"))
+    return shared.mapInArrow(deduce, "host string, slots array<string>")
+
+
+def extract_text(html: str | None, slots: list[str] | None) -> str:
+    """The blocks of a page inside the slots of its host; a page without text there is a template of its own."""
+    occurs, texts, blocks = Counter(), Counter(), []
+    for path, text, linked in read_blocks(html or ""):
+        occurs[path] += not text
+        texts[path] += len(text) - 2 * linked
+        if text:
+            blocks.append((path, text))
+
+    def inside(slots: list[str]) -> list[str]:
+        held = {path for path in texts if not {*slots}.isdisjoint(_outer(path))}
+        return [text for path, text in blocks if path in held]
+
+    found = inside(slots or [])
+    if blocks and not found:
+        found = inside(article_slots({p: Token(n, 1, texts[p]) for p, n in occurs.items()}) or [""])
+    return "\n".join(found)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -141,10 +215,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract_text(html, slot) for html, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            texts = [extract_text(html, slots) for html, slots in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
 def run_extract_pages(spark: SparkSession, source: str) -> DataFrame:
