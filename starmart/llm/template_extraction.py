@@ -34,10 +34,21 @@ CONTAINERS = frozenset("html body main article section div nav header footer asi
 #: Tags that end a block of text besides those.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre hr figcaption caption summary address legend option".split())
 
-#: Containers that never hold an article's text, by tag and by words in their class, id or role.
-ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+#: Tags whose text is never an article's.
+ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
+
+#: Containers that seldom hold an article's text, by tag or by words in their class, id or role. They are marked
+#: in their paths, and left out where they lie inside the article's container, not where they hold it.
 ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form header login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
 
+#: Tags that are never marked, and words that tell that a name describes a page's state, as in has-sidebar.
+FRAMES = frozenset("html body main article".split())
+STATES = frozenset("closed disabled enabled has no off on open with without".split())
+MARK = "!"
+
+#: A marked container with over so many times the text of all that is not marked holds the articles itself.
+MARKED_SHARE = 20
+
 #: A slot holds article text if it has at least one part in so many of the text of the largest slot.
 LEAST_SHARE = 10
 
@@ -48,7 +59,7 @@ _PRIME = (1 << 31) - 1
 def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """Each block of text of a page with the path of its container and the number of its linked characters.
 
-    An empty text tells that a container starts. Blocks inside containers that never hold an article are left out.
+    An empty text tells that a container starts. Blocks inside tags that never hold an article are left out.
     """
     path: list[tuple[str, str, bool]] = [("", "", False)]
     parts: list[str] = []
@@ -76,9 +87,14 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
                 if depth is not None:
                     del path[depth:]
             else:
-                words = [w for m in _NAMES.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-                aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or path[-1][2]
-                path.append((name, f"{path[-1][1]}/{'.'.join([name, *words[:2]])}", aside))
+                names = [re.findall("[a-z]+", n) for m in _NAMES.finditer(tag[4]) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+                hints = ASIDE_WORDS.intersection([name, *(w for n in names if STATES.isdisjoint(n) for w in n)])
+                if any(p[0] == "article" for p in path):
+                    hints -= {"header"}  # An article's own header holds its title.
+                mark = MARK if hints and name not in FRAMES else ""
+                words = [w for n in names for w in n][:2]
+                aside = name in ASIDE_TAGS or path[-1][2]
+                path.append((name, f"{path[-1][1]}/{'.'.join([name, *words])}{mark}", aside))
                 if not aside:
                     yield path[-1][1], "", 0
         elif name in BLOCKS:
@@ -113,9 +129,9 @@ def _common(paths: list[str]) -> str:
     return "/".join(a for a, _ in takewhile(lambda x: x[0] == x[1], zip(min(parts), max(parts), strict=False)))
 
 
-def article_slots(tokens: dict[str, Token], region: Iterable[str] | None = None) -> list[str]:
+def _slots(tokens: dict[str, Token], region: Iterable[str]) -> list[str]:
     """The containers that hold the articles, one or more for each template found among the tokens of a region."""
-    region = set(tokens if region is None else region)
+    region = set(region)
     outermost = {tokens[p].vector for p in region if not p or p.rpartition("/")[0] not in region}
     members = {p for p in region if tokens[p].vector in outermost}
     size, nested, classes = Counter(), defaultdict(list), defaultdict(list)
@@ -135,12 +151,31 @@ def article_slots(tokens: dict[str, Token], region: Iterable[str] | None = None)
         if around or len(large) > 1:
             slots = [around[-1] if around else top]
         else:
-            slots = article_slots(tokens, nested[top])
+            slots = _slots(tokens, nested[top])
         found.append((most / tokens[paths[0]].pages, slots))
     most = max((n for n, _ in found), default=0)
     return sorted({slot for n, slots in found if n * LEAST_SHARE >= most for slot in slots})
 
 
+def article_slots(tokens: dict[str, Token]) -> list[str]:
+    """The containers that hold the articles: those not marked, and the marked one that has nearly all text, if any."""
+    slots, base = [], ""
+    while True:
+        clear, marked = {}, Counter()
+        for path, token in tokens.items():
+            if path == base or path.startswith(f"{base}/"):
+                end = path.find(MARK, len(base)) + 1
+                if end:
+                    marked[path[:end]] += max(token.text, 0)
+                else:
+                    clear[path] = token
+        slots += _slots(clear, clear)
+        largest = max(marked, key=lambda p: (marked[p], p), default="")
+        if marked[largest] <= MARKED_SHARE * sum(max(t.text, 0) for t in clear.values()):
+            return slots
+        base = largest
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """For each host of pages (host, page_id, html), the paths of the slots that hold its articles."""
 
@@ -191,13 +226,14 @@ def extract_text(html: str | None, slots: list[str] | None) -> str:
         if text:
             blocks.append((path, text))
 
-    def inside(slots: list[str]) -> list[str]:
-        held = {path for path in texts if not {*slots}.isdisjoint(_outer(path))}
+    def inside(slots: set[str]) -> list[str]:
+        # The first of these around a block decides: a slot, which holds it, or a mark, which keeps it out.
+        held = {path for path in texts if next((p for p in _outer(path) if p in slots or p.endswith(MARK)), None) in slots}
         return [text for path, text in blocks if path in held]
 
-    found = inside(slots or [])
+    found = inside({*(slots or [])})
     if blocks and not found:
-        found = inside(article_slots({p: Token(n, 1, texts[p]) for p, n in occurs.items()}) or [""])
+        found = inside({*article_slots({p: Token(n, 1, texts[p]) for p, n in occurs.items()})} or {""})
     return "\n".join(found)
 
 
@@ -206,7 +242,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     The text is the article's blocks in page order, joined by line breaks, with character references decoded
     and white space inside a block turned into single spaces. Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and comments are left out. A null or empty page has an empty text; pages
+    adverts, forms, scripts, styles and comments are left out, unless the article itself lies inside them. A null or empty page has an empty text; pages
     with a null or broken url share one template. Repeated rows are extracted alike, other columns ignored;
     an empty table gives an empty result.
     """
