@@ -5,15 +5,18 @@ strings. A battery of randomness tests finds others. Every long run of letters a
 encoding, and its characters are tested for equal use of that encoding's alphabet (chi-squared), for the
 number of runs above and below the middle, and for correlation of neighbours. Random strings deviate little.
 
-How little is enough depends on the length and on the corpus: runs without any digit are words, so the share
-of words that pass a bound estimates the false discoveries among runs with digits, in each class of lengths.
+Long words can deviate as little, so each run also gets a p-value: how probable it is that an ordinary string, a
+word, name, date or path, looks at least as random. A model of ordinary strings gives each run's probability. By
+Markov's inequality, an ordinary string is 2**n times as probable among random strings with a chance of 2**-n at
+most, whatever its length, so one null distribution holds for all lengths and for tables of any size. The
+Benjamini-Hochberg procedure then bounds the share of ordinary strings among those reported.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from math import log2
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
@@ -34,6 +37,18 @@ ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"
 #: False discoveries accepted among the runs that are reported as random.
 FALSE_DISCOVERIES = 0.01
 
+#: Deviation that fewer than one random string in a thousand exceeds.
+MOST_DEVIATION = 10.0
+
+#: Bits of a letter in ordinary strings, by groups of letters; a digit has log2(10) and a sign 2.
+LETTER_BITS = {"e": 3.0, "ainorst": 3.8, "cdhlmu": 4.8, "bfgpv": 6.0, "jkqwxyz": 7.0}
+
+#: Bits of the next character's class in ordinary strings, after each class: digit, capital, small letter, sign.
+CLASS_BITS = [0.35, 4.4, 4.0, 3.5, 4.4, 0.65, 2.0, 4.4, 5.7, 5.7, 0.12, 5.1, 2.0, 1.8, 1.4, 4.4]
+
+#: Bits from which p-values are no longer told apart.
+MOST_BITS = 200
+
 MASK = "[SECRET]"
 
 
@@ -65,11 +80,31 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(_of_kind(assigned, 0), _of_kind(access, 1), _of_kind(_spans(text, HEX), 2)))
 
 
+def _codes(run: Column) -> Column:
+    return F.transform(F.split(run, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+
+
+def _encoding_size(run: Column) -> Column:
+    """Characters in the alphabet of the encoding that a run seems to have."""
+    return F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(run.rlike("^[A-Z2-7]+$"), 32.0).when(run.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0)
+
+
+def _surprise(run: Column) -> Column:
+    """Bits by which a run is more probable as a random string of its encoding than as an ordinary string."""
+    letters = {c: bits for group, bits in LETTER_BITS.items() for c in group}
+    character = F.array(*(F.lit(letters.get(c.lower(), log2(10) if c.isdigit() else 2.0)) for c in ALPHABET))
+    change = F.array(*map(F.lit, CLASS_BITS))
+    codes = _codes(run)
+    classes = F.transform(codes, lambda c: F.when(c < 10, 0).when(c < 36, 1).when(c < 62, 2).otherwise(3))
+    own = F.aggregate(codes, F.lit(0.0), lambda a, c: a + F.get(character, c))
+    changes = F.zip_with(F.slice(classes, 1, F.size(classes) - 1), F.slice(classes, 2, F.size(classes)), lambda a, b: F.get(change, a * 4 + b))
+    return 2.0 + own + F.aggregate(changes, F.lit(0.0), lambda a, x: a + x) - F.length(run) * F.log2(_encoding_size(run))
+
+
 def _deviation(run: Column) -> Column:
     """How far the characters of a run are from random ones of its encoding: the sum of three normal scores."""
-    codes = F.transform(F.split(run, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+    codes, size = _codes(run), _encoding_size(run)
     n = F.length(run).cast("double")
-    size = F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(run.rlike("^[A-Z2-7]+$"), 32.0).when(run.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0)
     zero = F.lit(0.0)
     total = lambda xs: F.aggregate(xs, zero, lambda a, x: a + x)
     squares = total(F.transform(F.array_distinct(codes), lambda c: F.pow(F.size(F.array_remove(codes, c)) - F.size(codes), F.lit(2.0))))
@@ -87,10 +122,21 @@ def _deviation(run: Column) -> Column:
     return F.greatest(uniform, zero) + runs_score + serial
 
 
-def _runs(text: Column) -> Column:
-    """Runs worth a test, with their class of lengths, their binned deviation and whether they are plain words."""
-    wanted = F.filter(_spans(text, RUN), lambda s: s["match"].rlike("[A-Za-z]") & ~s["match"].rlike("^[^0-9]*[-/_+][^0-9]*$"))
-    return F.transform(wanted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.least(F.floor(F.log2((s["end"] - s["start"]).cast("double")) * 2), F.lit(14)).cast("int").alias("size"), F.round(_deviation(s["match"]) * 4).cast("int").alias("deviation"), (~s["match"].rlike("[0-9]")).alias("word")))
+def _runs(text: Column, base: Column) -> Column:
+    """Runs worth a test that touch none of the base spans; `bits` is the negative logarithm of their p-value."""
+    wanted = F.filter(_spans(text, RUN), lambda s: s["match"].rlike("[A-Za-z]") & ~s["match"].rlike("^[^0-9]*[-/_+][^0-9]*$") & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    bits = lambda run: F.when(_deviation(run) <= MOST_DEVIATION, F.least(F.greatest(F.floor(_surprise(run)), F.lit(0)), F.lit(MOST_BITS))).otherwise(0).cast("int")
+    return F.transform(wanted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), bits(s["match"]).alias("bits")))
+
+
+def _least_bits(counts: dict[int, int]) -> int:
+    """The bits from which runs are reported, by the Benjamini-Hochberg procedure over the number of runs by bits."""
+    total, passed, least = sum(counts.values()), 0, MOST_BITS + 1
+    for bits in sorted(counts, reverse=True):
+        passed += counts[bits]
+        if 2.0**-bits * total <= FALSE_DISCOVERIES * passed:
+            least = bits
+    return least
 
 
 def scan(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -102,14 +148,12 @@ def scan(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None)
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     kept = [c for c in keep or docs.columns if c != "secrets"]
-    tested = stored(docs.select(F.struct(*kept).alias("row"), base_spans(text).alias("base"), _runs(text).alias("runs")), "tested-runs")
-    counts = tested.select(F.explode("runs").alias("run")).groupBy("run.size", "run.deviation").agg(F.count_if("run.word").alias("words"), F.count_if(~F.col("run.word")).alias("others"))
-    upto = Window.partitionBy("size").orderBy("deviation")
-    bounds = counts.select("size", "deviation", F.sum("words").over(upto).alias("words"), F.sum("others").over(upto).alias("others")).filter((F.col("words") + 1) <= FALSE_DISCOVERIES * F.col("others")).groupBy("size").agg(F.max("deviation").alias("bound")).collect()
-    passes = lambda r: reduce(lambda a, b: a | b, ((r["size"] == b["size"]) & (r["deviation"] <= b["bound"]) for b in bounds), F.lit(False))
-    base = F.col("base")
-    new = F.filter("runs", lambda r: ~r["word"] & passes(r) & ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return tested.select("row.*", F.array_sort(F.concat(base, _of_kind(new, 3))).alias("secrets"))
+    based = docs.select(F.struct(*kept).alias("row"), text.alias("text"), base_spans(text).alias("base"))
+    tested = stored(based.select("row", "base", _runs(F.col("text"), F.col("base")).alias("runs")), "tested-runs")
+    counts = tested.select(F.explode("runs.bits").alias("bits")).groupBy("bits").count().collect()
+    least = _least_bits({r["bits"]: r["count"] for r in counts})
+    new = F.filter("runs", lambda r: r["bits"] >= least)
+    return tested.select("row.*", F.array_sort(F.concat("base", _of_kind(new, 3))).alias("secrets"))
 
 
 def mask(text: Column, spans: Column) -> Column:
