@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 #: Curves, the directions each one projects to, and the bits of a coordinate on it.
 CURVES, DIRECTIONS, BITS = 16, 6, 6
 
-#: Ranges of each curve, and how many of them on each side of its own a query looks into.
+#: Ranges of each curve at most, and how many of them on each side of its own a query looks into.
 RANGES, REACH = 40, 2
 
+#: Vectors of a range at least, for each neighbour wanted. Small tables have fewer ranges, or one.
+SPARE = 4
+
 #: Vectors from which the ranges' borders are taken; every vector is indexed.
 SAMPLE = 10_000
 
@@ -56,7 +59,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 class Curves:
     """The projections of all curves and the borders of their ranges, fitted to a sample."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, sample: np.ndarray, ranges: int = RANGES, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
         size = sample.shape[1]
         self.axes = [np.linalg.qr(rng.normal(size=(size, min(DIRECTIONS, size))))[0] for _ in range(CURVES)]
@@ -66,7 +69,7 @@ class Curves:
             spread = np.maximum(np.ptp(placed, axis=0), 1e-12)
             self.low.append(placed.min(axis=0) - rng.uniform(0, 0.25, len(spread)) * spread)
             self.step.append(1.25 * spread / (1 << BITS))
-            self.borders.append(np.quantile(self.keys(sample, len(self.borders)), np.arange(1, RANGES) / RANGES))
+            self.borders.append(np.quantile(self.keys(sample, len(self.borders)), np.arange(1, ranges) / ranges))
 
     def keys(self, vectors: np.ndarray, curve: int) -> np.ndarray:
         cells = np.clip((vectors @ self.axes[curve] - self.low[curve]) / self.step[curve], 0, (1 << BITS) - 1)
@@ -109,8 +112,10 @@ def find_nearest(vectors: DataFrame, query_ids: str, k: int = 10, id_col: str =
         return vectors.sparkSession.createDataFrame([], schema)
     given = given.filter(F.size("vector") == sizes.size).groupBy("id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("is_query"))
     sample = given.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    curves = Curves(sample.flatten().to_numpy().reshape(-1, sizes.size))
-    salts = -(-sizes.n // (RANGES * GROUP))
+    rows = len(sample) if len(sample) < SAMPLE else sizes.n
+    ranges = min(max(rows // (SPARE * k), 1), RANGES)
+    curves = Curves(sample.flatten().to_numpy().reshape(-1, sizes.size), ranges)
+    salts = -(-sizes.n // (ranges * GROUP))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,11 +125,11 @@ def find_nearest(vectors: DataFrame, query_ids: str, k: int = 10, id_col: str =
             for curve in range(CURVES if len(ids) else 0):
                 own = curves.ranges(matrix, curve)
                 reach = own[asked][:, None] + np.arange(-REACH, REACH + 1)
-                row, side = np.nonzero((reach >= 0) & (reach < RANGES))
+                row, side = np.nonzero((reach >= 0) & (reach < ranges))
                 row, near = np.repeat(asked[row], salts), np.repeat(reach[row, side], salts)
                 salt = np.tile(np.arange(salts), len(row) // salts)
                 which = np.append(np.arange(len(ids)), row)
-                group = (curve * RANGES + np.append(own, near)) * salts + np.append(np.mod(ids, salts), salt)
+                group = (curve * ranges + np.append(own, near)) * salts + np.append(np.mod(ids, salts), salt)
                 yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(np.arange(len(which)) >= len(ids)), pa.array(ids[which]), batch.column(1).take(pa.array(which))], names=["group", "asks", "id", "vector"])
 
     def search(table: pa.Table) -> pa.Table:

@@ -23,3 +23,12 @@ def test_classifiers_learn_a_word(spark):
         scored = score(docs, labels).collect()
         right = [r.predicted == r.doc_id % 2 for r in scored if r.held_out and r.doc_id < 400]
         assert len(scored) == 401 and np.mean(right) > 0.95
+
+
+def test_small_tables_give_all_candidates(spark):
+    rng = np.random.default_rng(3)
+    for n in (2, 8, 14, 40):
+        vectors = [(i, rng.normal(size=8).tolist()) for i in range(n)]
+        found = nearest.find_nearest(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), "vec_id = 0").orderBy("rank").collect()
+        exact = sorted(range(1, n), key=lambda i: np.linalg.norm(np.subtract(vectors[i][1], vectors[0][1])))
+        assert [r.vec_id for r in found] == exact[:10]
