@@ -44,6 +44,7 @@ CROWDED = 2000
 
 _ENTRIES = "part int, kind int, text binary, key binary, stretch binary, doc binary, tag binary, start binary, count binary"
 _SETTLED, _STRETCH, _WINDOW, _TEXT = 0, 1, 2, 3
+#: Bytes of each number; a count has as many more as the largest one in its row needs.
 _WIDTHS = {"key": 6, "stretch": 6, "doc": 8, "tag": 2, "start": 5, "count": 1}
 
 
@@ -69,6 +70,8 @@ def _write(kind: int, part: np.ndarray, text: tuple[np.ndarray, np.ndarray, np.n
                 out[name].append(b"")
             else:
                 piece = values[a:b].astype(np.uint64)
+                if name == "count":
+                    width = max(-(-int(piece.max()).bit_length() // 8), 1)
                 out[name].append(pack(np.diff(piece, prepend=np.uint64(0)) if name == "doc" else piece, width))
     out["text"] = [b""] * len(cuts)
     if text:
@@ -84,7 +87,8 @@ def _read(table: pa.Table, kind: int) -> dict[str, np.ndarray]:
     rows = table.filter(pc.equal(table["kind"], kind))
     out = {}
     for name, width in _WIDTHS.items():
-        pieces = [unpack(x, width) for x in rows[name].to_pylist()]
+        widths = [len(x) * _WIDTHS["start"] // len(y) if name == "count" and y else width for x, y in zip(rows[name].to_pylist(), rows["start"].to_pylist(), strict=True)]
+        pieces = [unpack(x, w) for x, w in zip(rows[name].to_pylist(), widths, strict=True)]
         if name == "doc":
             pieces = [np.cumsum(x, dtype=np.uint64) for x in pieces]
         out[name] = np.concatenate(pieces) if pieces else np.zeros(0, np.uint64)
@@ -168,7 +172,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
                 count = np.diff(np.append(np.flatnonzero(new[whole]), np.count_nonzero(whole)))
                 anchor = place[start]
                 key = mix(hashes.spans(anchor, anchor + context))
-                stretch = mix(hashes.spans(start, start + count - 1 + length) + mix((anchor - start) * 256 + count))
+                stretch = mix(hashes.spans(start, start + count - 1 + length) + mix((anchor - start) * max(candidates + 1, 256) + count))
                 entry = {"key": key & np.uint64((1 << 48) - 1), "stretch": stretch & np.uint64((1 << 48) - 1), "doc": doc_ids[first:last][row[start]], "tag": _tags(hashes, at)[row[start]], "start": start - at[row[start]], "count": count}
                 later = _later(mix(key) ^ stretch, entry["doc"])
                 done = _take(entry, later)
