@@ -1,49 +1,81 @@
 """Packs tokenised documents into training sequences of several context sizes.
 
-Documents are routed by length to tiers of context sizes, the powers of two up to the longest. A long
-document fills whole windows of the longest tier; what remains of it, and every shorter document,
-waits in the tier of its length. Sequences are opened by the longest waiting piece, and their gaps are
-filled from the shorter tiers, cutting a piece only where none fits. Sequences of similar attention
-cost are then spread over step groups, so that the groups of a training step cost about the same.
+Each context size, a power of two, has a tier. A long document fills whole windows of the longest tier;
+what remains of it, and every shorter document, is routed to the smallest tier that holds it. Tiers are
+packed from the longest down: a piece of the tier opens a window of its size, and the gap behind it is
+filled with the largest pieces of the shorter tiers that fit, cutting one only where none does. What the
+long windows leave over is packed at the shorter size. Sequences of one size and of similar attention cost
+are then spread over step groups, so that the groups of a training step cost about the same.
 """
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from starmart.llm.text import chunks, utf8
 
 #: Tokens of the longest context; a power of two.
 MAX_TOKENS = 1024
 
+#: Tokens of the shortest tier; only a task's last few tokens go to shorter contexts.
+LEAST_TIER = 128
+
 #: Sequences that one training step takes together.
 STEP_SEQUENCES = 32
 
 #: Id that ends each document.
 END_ID = 0
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPECIAL = {"<|endoftext|>": 50256}
+#: Characters of known words that a task remembers at most.
+KNOWN_CHARACTERS = 1 << 23
+
+# The place before a single space between two characters that no Unicode version counts as blank. No token
+# of a byte-level BPE reaches across it, so the text before and after can be encoded on its own.
+_SOLID = r"[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
+_BREAK = re.compile(f"(?<={_SOLID})(?= {_SOLID})")
+
+
+class WordEncoder:
+    """Token ids of texts by a byte-level BPE, encoding each word only when it is new."""
+
+    def __init__(self, tokenizer_path: str) -> None:
+        # Spark runs a worker on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._known: dict[str, bytes] = {}
+        self._characters = 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as 32-bit numbers, followed by END_ID."""
+        split = [_BREAK.split(text) for text in texts]
+        if self._characters > KNOWN_CHARACTERS:
+            self._known, self._characters = {}, 0
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            self._known[word] = array("I", encoded.ids).tobytes()
+        self._characters += sum(map(len, new))
+        ids, end = self._known.__getitem__, array("I", [END_ID]).tobytes()
+        return [np.frombuffer(b"".join([*map(ids, words), end]), "<u4") for words in split]
 
 
 @cache
-def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks are in this file."""
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_SPECIAL)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder for each vocabulary file and worker."""
+    return WordEncoder(tokenizer_path)
 
 
 @dataclass(order=True)
@@ -64,38 +96,67 @@ def _key(piece: _Piece) -> int:
     return piece.length
 
 
-def _fill(waiting: list[_Piece], size: int) -> list[_Piece]:
-    """Take pieces that fill a sequence of this size exactly; there must be enough. The list stays ordered by length."""
-    taken, gap = [], size
-    while gap:
-        at = bisect_right(waiting, gap, key=_key)
-        if at:
-            piece = waiting.pop(at - 1)
-        else:
-            piece, rest = waiting.pop(0).cut(gap)
-            insort(waiting, rest, key=_key)
-        taken.append(piece)
-        gap -= piece.length
-    return taken
-
-
-def _sequences(waiting: list[_Piece], total: int, size: int, *, last: bool) -> Iterator[list[_Piece]]:
-    """Full sequences of the longest tier; at the end also one of each shorter tier that empties the list."""
-    while total >= size:
-        total -= size
-        yield _fill(waiting, size)
-    while last and total:
-        tier = 1 << (total.bit_length() - 1)
-        total -= tier
-        yield _fill(waiting, tier)
-
-
-def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Pack every document into sequences of `max_tokens` tokens without padding.
+class Tiers:
+    """Waiting pieces, by the context size that holds them; each tier is ordered by length."""
+
+    def __init__(self, longest: int) -> None:
+        self.sizes = [longest]
+        while self.sizes[-1] > min(longest, LEAST_TIER):
+            self.sizes.append(self.sizes[-1] // 2)
+        self.waiting: dict[int, list[_Piece]] = {size: [] for size in self.sizes}
+
+    def route(self, piece: _Piece) -> None:
+        """Put a piece into the smallest tier that holds it."""
+        insort(self.waiting[min(size for size in self.sizes if size >= piece.length)], piece, key=_key)
+
+    def tokens(self, longest: int) -> int:
+        """Tokens that wait in the tiers up to this size."""
+        return sum(piece.length for size in self.sizes if size <= longest for piece in self.waiting[size])
+
+    def _take(self, gap: int, longest: int) -> _Piece:
+        """The largest piece that fits into a gap, from the tiers up to this size; if none does, a piece cut to fit."""
+        tiers = [self.waiting[size] for size in self.sizes if size <= longest and self.waiting[size]]
+        for tier in tiers:
+            if at := bisect_right(tier, gap, key=_key):
+                return tier.pop(at - 1)
+        piece, rest = tiers[-1].pop(0).cut(gap)
+        self.route(rest)
+        return piece
+
+    def fill(self, size: int, longest: int) -> list[_Piece]:
+        """A sequence of exactly this size from the tiers up to `longest`, which must hold enough."""
+        taken, gap = [], size
+        while gap:
+            taken.append(self._take(gap, longest))
+            gap -= taken[-1].length
+        return taken
+
+    def full_windows(self) -> Iterator[list[_Piece]]:
+        """Pack each tier, the longest first, as long as it has pieces to open a window and enough to fill it."""
+        for size in self.sizes:
+            tokens = self.tokens(size)
+            while self.waiting[size] and tokens >= size:
+                tokens -= size
+                yield self.fill(size, size)
+
+    def rest(self) -> Iterator[list[_Piece]]:
+        """Empty all tiers into contexts of falling powers of two, which leaves nothing to pad."""
+        tokens = self.tokens(self.sizes[0])
+        while tokens:
+            size = min(self.sizes[0], 1 << (tokens.bit_length() - 1))
+            tokens -= size
+            yield self.fill(size, self.sizes[0])
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Pack every document into sequences of up to `max_tokens` tokens without padding.
 
     A document is its token ids and one END_ID; a null or empty text is that id alone. Each id lies in
-    exactly one piece. Tasks pack what they read, keeping unfinished sequences between batches; the
-    last few hundred tokens of a task go to shorter contexts, each a power of two, so nothing is padded.
+    exactly one piece. Each sequence fills its context size, a power of two, so nothing is padded. Tasks pack
+    what they read and keep pieces that can't fill a window yet for the next texts.
+
+    Texts may be of any length: each is encoded whole, and the windows it fills are written before the next
+    texts are read.
 
     Returns for each piece doc_id, start (ids of the document before it), length, ids_crc32 (of the ids
     as little-endian 32-bit numbers), doc_tokens, sequence_id, offset in the sequence, context_size and
@@ -106,9 +167,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         raise ValueError("max_tokens must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(ranks_path)
+        encoder = word_encoder(tokenizer_path)
         base = TaskContext.get().partitionId() << 40
-        waiting: list[_Piece] = []
+        tiers = Tiers(max_tokens)
         made = groups = 0
 
         def write(sequences: list[list[_Piece]]) -> pa.RecordBatch:
@@ -133,29 +194,28 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
             for first, last in chunks(offsets):
                 sequences = []
                 part = batch.slice(first, last - first)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     whole = len(ids) - len(ids) % max_tokens
                     sequences += ([_Piece(max_tokens, at, row, doc_id, len(ids), ids[at : at + max_tokens])] for at in range(0, whole, max_tokens))
                     if whole < len(ids):
-                        waiting.append(_Piece(len(ids) - whole, whole, row, doc_id, len(ids), ids[whole:].copy()))
+                        tiers.route(_Piece(len(ids) - whole, whole, row, doc_id, len(ids), ids[whole:].copy()))
                     row += 1
-                waiting.sort(key=_key)
-                sequences += _sequences(waiting, sum(map(_key, waiting)), max_tokens, last=False)
+                sequences += tiers.full_windows()
                 if sequences:
                     yield write(sequences)
-        if waiting:
-            yield write([*_sequences(waiting, sum(map(_key, waiting)), max_tokens, last=True)])
+        if sequences := [*tiers.rest()]:
+            yield write(sequences)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_group"]
     return docs.select(docs[id_col].cast("long"), docs[text_col].cast("string")).mapInArrow(pack, ", ".join(f"{x} long" for x in names))
 
 
-def default_ranks() -> str:
+def default_tokenizer() -> str:
     """The byte-level BPE in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def run_pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, with the vocabulary in the folder TOKENIZER_DIR."""
-    return pack_documents(spark.read.parquet(f"{source}/documents.parquet"), default_ranks())
+    return pack_documents(spark.read.parquet(f"{source}/documents.parquet"), default_tokenizer())

@@ -2,8 +2,10 @@
 
 Features are n-grams of text runs: words, their writing (lower, upper, mixed), marks, and whether a word
 repeats the one before it. Each is an indicator scaled by the log of how much more often it occurs in one
-class than in the other, counted over all labelled texts. A linear classifier with hinge loss is then
+class than in the other. A linear classifier with hinge loss is then
 fitted to the scaled indicators by dual coordinate descent, and its margins are turned into probabilities.
+
+Counts and classifier are learnt from the same labelled texts, a bounded number of them; every text is scored.
 """
 
 from __future__ import annotations
@@ -15,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.labelled import distinct, score_texts, sparse_rows, training_rows
-from starmart.llm.text import LOWER, SpanHash, byte_codes, chunks, mix, pack, unpack, utf8, word_table, words
+from starmart.llm.labelled import score_texts, sparse_rows, training_rows
+from starmart.llm.text import LOWER, SpanHash, byte_codes, mix, word_table, words
 
 #: Hashed features, a power of two: the bound of the model's size.
 DIMENSIONS = 1 << 18
 
-#: Labelled rows that the support vectors are chosen from at most; the counts are over all labelled rows.
+#: Labelled rows that the class ratios and the support vectors are learnt from at most.
 TRAINING_ROWS = 12_000
 
 #: Added to every count of a feature.
@@ -30,9 +32,6 @@ SMOOTHING = 1.0
 #: Upper bound of a text's influence, and passes of dual coordinate descent.
 PENALTY, PASSES = 0.1, 8
 
-#: Counts are summed in blocks of this many features.
-COUNT_BLOCK = 1 << 14
-
 _SPACED = word_table(b" \t\n\v\f\r")
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -61,30 +60,11 @@ def run_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([row, row, row[1:][same]]), (mix(grams) & np.uint64(DIMENSIONS - 1)).astype(np.int64)
 
 
-def count_ratios(rows: DataFrame) -> np.ndarray:
+def count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """For each feature, the log of its share of texts labelled 1 over its share of those labelled 0."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, DIMENSIONS), np.int64)
-        for batch in batches:
-            data, offsets = utf8(batch.column(0))
-            label = np.asarray(batch.column(1))
-            for first, last in chunks(offsets):
-                row, feature = distinct(*run_grams(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]))
-                for k in (0, 1):
-                    totals[k] += np.bincount(feature[label[first:last][row] == k], minlength=DIMENSIONS)
-        if totals.any():
-            blocks = totals.reshape(2, -1, COUNT_BLOCK).swapaxes(0, 1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([pack(b.ravel(), 6) for b in blocks])], names=["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(unpack(x, 6) for x in table["counts"].to_pylist())
-        return pa.table({"block": table["block"][:1], "counts": [pack(total, 6)]})
-
-    counts = np.zeros((DIMENSIONS // COUNT_BLOCK, 2, COUNT_BLOCK))
-    for block in rows.mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary").collect():
-        counts[block.block] = unpack(block.counts, 6).reshape(2, -1)
-    shares = counts.swapaxes(0, 1).reshape(2, -1) + SMOOTHING
+    shares = np.full((2, DIMENSIONS), SMOOTHING)
+    for features, label in zip(rows, labels, strict=True):
+        shares[label, features] += 1
     return np.log(shares[1] / shares[1].sum()) - np.log(shares[0] / shares[0].sum())
 
 
@@ -132,9 +112,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     Returns doc_id, held_out (the document's label was not for learning), score from 0 to 1 and
     predicted, which is 1 from a score of 0.3 on. A null or empty text gets the score of no evidence.
     Labels other than 0 and 1 are ignored, and a document labelled twice counts as good if one label says so.
-    Repeated rows are scored alike. Other columns are ignored; an empty table gives an empty result.
+    Repeated rows are scored alike. Other columns are ignored; an empty table gives an empty result. At most
+    `rows` labels are learnt from: those whose ids hash lowest.
     """
-    scale = count_ratios(training_rows(docs, labels, "quality"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
@@ -143,17 +123,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             marks += batch.column(1).to_pylist()
         order = sorted(range(len(texts)), key=lambda i: (zlib.crc32(texts[i]), len(texts[i]), marks[i]))
         texts, label = [texts[i] for i in order], np.array([marks[i] for i in order], int)
+        scale = count_ratios(texts, label)
         w = support_vectors(texts, label, scale)
         slope, intercept = calibrate(margins(w, scale, texts), label) if len(texts) else (1.0, 0.0)
-        at = np.flatnonzero(w)
-        yield pa.RecordBatch.from_arrays([pa.array([*at.tolist(), -1, -2]), pa.array([*w[at].tolist(), slope, intercept])], names=["feature", "weight"])
-
-    fitted = sparse_rows(training_rows(docs, labels, "quality", rows), run_grams).repartition(1).mapInArrow(fit, "feature long, weight double").toArrow()
-    feature, weight = fitted["feature"].to_numpy(), fitted["weight"].to_numpy()
-    w = np.zeros(DIMENSIONS + 1)
-    w[feature[feature >= 0]] = weight[feature >= 0]
-    slope, intercept = (float(weight[feature == k].sum()) for k in (-1, -2))
-    return score_texts(docs, run_grams, w[:-1] * scale, float(w[-1]), 0.3, scale=scale, slope=slope, intercept=intercept)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (scale, w, np.array([slope, intercept]))], names=["scale", "weights", "line"])
+
+    learnt = sparse_rows(training_rows(docs, labels, "quality", rows), run_grams).repartition(1).mapInArrow(fit, "scale binary, weights binary, line binary").first()
+    if learnt is None:
+        scale, w, slope, intercept = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS + 1), 1.0, 0.0
+    else:
+        scale, w, (slope, intercept) = (np.frombuffer(x) for x in learnt)
+    return score_texts(docs, run_grams, w[:-1] * scale, float(w[-1]), 0.3, scale=scale, slope=float(slope), intercept=float(intercept))
 
 
 def run_score_quality(spark: SparkSession, source: str) -> DataFrame:
