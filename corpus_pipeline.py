@@ -36,7 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return packing.pack_documents(docs, packing.default_ranks())
+    return packing.pack_documents(docs, packing.default_tokenizer())
 
 
 #: The stages in order; each gets what the one before it kept.
