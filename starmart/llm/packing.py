@@ -43,10 +43,11 @@ END_ID = 0
 #: Characters of known words that a task remembers at most.
 KNOWN_CHARACTERS = 1 << 23
 
-# The place before a single space between two characters that no Unicode version counts as blank. No token
-# of a byte-level BPE reaches across it, so the text before and after can be encoded on its own.
+# No token of a byte-level BPE reaches across these places, so the text before and after them can be encoded
+# on its own: before a mark that follows a letter, and around a single blank between two characters that no
+# Unicode version counts as blank.
 _SOLID = r"[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
-_BREAK = re.compile(f"(?<={_SOLID})(?= {_SOLID})")
+_BREAK = re.compile(rf"(?=[ \n.,!?])(?:(?<={_SOLID})(?=[ \n]{_SOLID})|(?<=[a-zà-öø-ÿ])(?=[.,!?]))|(?<={_SOLID}\n)(?={_SOLID})")
 
 
 class WordEncoder:
