@@ -3,8 +3,9 @@ string columns, and the whole warehouse load.
 
 - ``materialize_cube`` stores the cube split into ``year_month`` folders and registers
   it by name, so reports and plain SQL read the cube instead of the facts.
-- ``layout_partitioned`` splits a table into folders of a low-cardinality column so
-  that a filter on it reads only the matching folder.
+- ``layout_partitioned`` splits a table into folders of a low-cardinality column and
+  orders the rows of each folder across its files, so that a filter on these columns
+  reads only the matching folder and skips files within it.
 - ``layout_clustered`` stores a table in contiguous ranges of a key, sorted, so that
   Parquet min/max statistics (and a bloom filter) let a key lookup skip files and
   row groups.
@@ -12,6 +13,9 @@ string columns, and the whole warehouse load.
   longest length; later inserts of longer values are refused.
 - ``build_warehouse`` stores the six warehouse tables and reports their row counts.
 
+Layouts and the warehouse load keep their tables in a ``TableSet``: a run replaces what an
+earlier one stored under the same name, and readers never see a half-written table.
+
 Partitioned writes use a rebalance on the partition column: adaptive execution splits
 a heavy folder across several tasks and merges small ones, so a hot month or year
 never funnels into a single writer.
@@ -28,8 +32,8 @@ from pyspark.sql.types import StringType
 from ..functions import keys
 from ..operators import profile
 from ..schemas import CUBE_COLUMNS
-from ..session import run_dir
-from ..sources.store import read_table, write_table
+from ..session import run_dir, shared_dir
+from ..sources.tableset import TableSet
 from .cube import CUBE_REVIEW_SQL, STAR_JOIN_REVIEWS_SQL, build_cube, star_join_reviews
 from .warehouse import WAREHOUSE_SQL, Warehouse, dim_business, dim_date, dim_time, dim_user, fact_checkin, fact_review
 
@@ -48,29 +52,29 @@ def materialize_cube(cube: DataFrame, path: str, name: str = "cube_review") -> D
     return cube.sparkSession.table(name)
 
 
-def layout_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                       sort_by: Sequence[str] = ()) -> DataFrame:
-    """Rewrite ``df`` into folders of ``partition_by``, sorted inside each file by ``sort_by``."""
-    spread = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    write_table(spread, path, partition_by)
-    return read_table(df.sparkSession, path)
+def layout_partitioned(df: DataFrame, tables: TableSet, name: str, column: str, order: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as table ``name`` in folders of ``column``, ordered by ``order`` across each folder's files.
+
+    Each file holds one range of ``order``, so its statistics let a filter on these columns skip it.
+    """
+    ranged = df.repartitionByRange(column, *order).sortWithinPartitions(column, *order)
+    return tables.publish(tables.replace(name, ranged, column, arranged=True)).read(name)
 
 
-def layout_clustered(df: DataFrame, path: str, key: str, presorted_ranges: bool = False,
+def layout_clustered(df: DataFrame, tables: TableSet, name: str, key: str, presorted_ranges: bool = False,
                      row_group_bytes: int | None = None) -> DataFrame:
-    """Rewrite ``df`` as contiguous, sorted ranges of ``key`` with a bloom filter on it.
+    """Store ``df`` as table ``name`` in contiguous, sorted ranges of ``key`` with a bloom filter on it.
 
     ``presorted_ranges`` says that each partition of ``df`` already holds one
     contiguous key range (as the output of dense numbering does), so only a local
     sort is needed and no range shuffle.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df if presorted_ranges else df.repartitionByRange(n, key)
+    ranged = df if presorted_ranges else df.repartitionByRange(key)
     options = {f"parquet.bloom.filter.enabled#{key}": "true"}
     if row_group_bytes:
         options["parquet.block.size"] = str(row_group_bytes)
-    write_table(ranged.sortWithinPartitions(key), path, options=options)
-    return read_table(df.sparkSession, path)
+    stored = tables.replace(name, ranged.sortWithinPartitions(key), arranged=True, options=options)
+    return tables.publish(stored).read(name)
 
 
 def string_widths(df: DataFrame) -> dict[str, int]:
@@ -97,24 +101,23 @@ def fit_varchar(df: DataFrame, path: str, name: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Build and store the six warehouse tables under ``target``; one row per stored table.
 
-    Facts are stored first and the dimensions that depend on them are derived from the
-    stored copies, so each source is read once and the check-in lists are unpacked
-    once.  Each table replaces any earlier version, and the reported counts are read
-    back from the stored tables.
+    Facts are written first and the dimensions that depend on them are derived from the
+    written copies, so each source is read once and the check-in lists are unpacked
+    once.  All six tables then replace their earlier versions together, and the reported
+    counts are read back from the stored tables.
     """
-    wh = Warehouse(spark, source_dir)
-    paths = {name: f"{target}/{name}" for name in WAREHOUSE_TABLES}
-    write_table(fact_review(wh.reviews), paths["fact_review"])
-    write_table(fact_checkin(wh.checkins), paths["fact_checkin"])
-    stored_review = read_table(spark, paths["fact_review"])
-    stored_checkin = read_table(spark, paths["fact_checkin"])
-    write_table(dim_business(wh.businesses, checkin_rows=stored_checkin), paths["dim_business"])
-    write_table(dim_user(wh.reviewers, wh.elite_years), paths["dim_user"])
-    write_table(dim_date(stored_review, stored_checkin), paths["dim_date"])
-    write_table(dim_time(spark), paths["dim_time"])
+    wh, tables = Warehouse(spark, source_dir), TableSet(spark, target)
+    reviews = tables.replace("fact_review", fact_review(wh.reviews))
+    checkins = tables.replace("fact_checkin", fact_checkin(wh.checkins))
+    stored = tables.publish(
+        reviews, checkins,
+        tables.replace("dim_business", dim_business(wh.businesses, checkin_rows=checkins.rows)),
+        tables.replace("dim_user", dim_user(wh.reviewers, wh.elite_years)),
+        tables.replace("dim_date", dim_date(reviews.rows, checkins.rows)),
+        tables.replace("dim_time", dim_time(spark)),
+    )
     counts = [
-        read_table(spark, paths[name]).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
+        stored.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in WAREHOUSE_TABLES
     ]
     out = counts[0]
@@ -125,6 +128,11 @@ def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> DataFr
 
 # ---------------------------------------------------------------- source-folder entry points
 
+def named_tables(spark: SparkSession) -> TableSet:
+    """Where the layouts are stored under their names, below the shared folder."""
+    return TableSet(spark, f"{shared_dir(spark)}/starmart/layouts")
+
+
 def run_materialize_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'cube')}/cube_review"
     return materialize_cube(build_cube(Warehouse(spark, source_dir)), path)
@@ -133,15 +141,12 @@ def run_materialize_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_layout_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     wide = star_join_reviews(wh.fact_review, wh.dim_date, wh.dim_business, wh.dim_user)
-    path = f"{run_dir(spark, 'layout')}/star_join_reviews"
-    stored = layout_partitioned(wide, path, ["year"], ["month", "day_of_week"])
-    return stored.select(*wide.columns)
+    return layout_partitioned(wide, named_tables(spark), "star_join_reviews", "year", ["month", "day_of_week"])
 
 
 def run_layout_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = Warehouse(spark, source_dir).fact_checkin
-    path = f"{run_dir(spark, 'layout')}/fact_checkin"
-    return layout_clustered(rows, path, "checkin_id", presorted_ranges=True)
+    return layout_clustered(rows, named_tables(spark), "checkins_by_id", "checkin_id", presorted_ranges=True)
 
 
 def run_fit_varchar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def run_fit_varchar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_warehouse(spark, source_dir, f"{run_dir(spark, 'warehouse')}")
+    return build_warehouse(spark, source_dir, f"{shared_dir(spark)}/starmart/warehouse")
 
 
 # ---------------------------------------------------------------- reference SQL

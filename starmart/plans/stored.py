@@ -88,11 +88,9 @@ class StoredWarehouse:
     def build(self, wh: Warehouse, reviews: DataFrame, elite_years: DataFrame | None = None) -> Snapshot:
         """Store all tables from these reviews and the other sources, in place of earlier versions."""
         elite_years = wh.elite_years if elite_years is None else elite_years
-        now = self.tables.current()
-        everything = {t: [p["part"] for p in now.parts(t)] for t in PARTS}
 
         def stage(table: str, rows: DataFrame) -> Staged:
-            return self._stage(table, rows, everything[table])
+            return self.tables.replace(table, rows, PARTS[table])
 
         fact = stage("fact_review", with_year_month(fact_review(reviews)))
         users = stage("dim_user", dim_user(wh.reviewers, elite_years).withColumn("bucket", hash_bucket(["user_id"], DIMENSION_BUCKETS)))

@@ -35,7 +35,7 @@ class Staged:
     """Rows written for a table but not published yet."""
 
     table: str
-    column: str
+    column: str | None
     rows: DataFrame
     parts: list[dict]
     replaced: set[str] = field(default_factory=set)
@@ -107,21 +107,32 @@ class TableSet:
         newest = max(r.getPath().toString() for r in records)
         return Snapshot(self.spark, self.path, json.loads(self.spark.read.text(newest).first()[0]))
 
-    def stage(self, table: str, rows: DataFrame, column: str, replaced: Iterable[object] = ()) -> Staged:
+    def stage(self, table: str, rows: DataFrame, column: str | None = None, replaced: Iterable[object] = (),
+              arranged: bool = False, options: dict[str, str] | None = None) -> Staged:
         """Write rows that will join a table, in place of all its rows in the parts ``replaced``.
 
-        The values of ``column`` are plain words or numbers, never NULL.
+        The values of ``column`` are plain words or numbers, never NULL; without a column, the table has one
+        part, named ``all``.  ``arranged`` rows keep their partitions and their order in the files.
         """
         write = uuid4().hex
         folder = f"{self.path}/{table}/write={write}"
         # Gather each part's rows into few files; adaptive execution splits a large part.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        writer = (rows if arranged or column is None else rows.hint("rebalance", column)).write.options(**(options or {}))
+        (writer.partitionBy(column) if column else writer).parquet(folder)
         _written.add(folder)
         written = self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-        parts = [{"part": str(r[0]), "folder": f"write={write}/{column}={r[0]}", "n_rows": r[1]}
-                 for r in written.groupBy(column).count().collect()]
+        if column:
+            parts = [{"part": str(r[0]), "folder": f"write={write}/{column}={r[0]}", "n_rows": r[1]}
+                     for r in written.groupBy(column).count().collect()]
+        else:
+            parts = [{"part": "all", "folder": f"write={write}", "n_rows": written.count()}]
         return Staged(table, column, written, parts, {str(p) for p in replaced})
 
+    def replace(self, table: str, rows: DataFrame, column: str | None = None, arranged: bool = False,
+                options: dict[str, str] | None = None) -> Staged:
+        """Write rows that will take the place of a whole table."""
+        return self.stage(table, rows, column, [p["part"] for p in self.current().parts(table)], arranged, options)
+
     def publish(self, *changes: Staged, applied: dict[str, int] | None = None) -> Snapshot:
         """Make changes visible, all at once; without any, the version stays as it is.
 

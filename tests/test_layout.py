@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import layout
+from starmart.sources.tableset import TableSet
 
 from .compare import assert_same_rows
 
@@ -34,6 +35,29 @@ def test_layout_partitioned(spark, sf_small):
     one_year = stored.where(F.col("year") == 2018)
     plan = _plan(one_year)
     assert "PartitionFilters" in plan and "year" in plan
+    assert layout.run_layout_partitioned(spark, sf_small).count() == stored.count()
+
+
+@pytest.fixture
+def many_files(spark):
+    """Keeps adaptive execution from merging the few rows of a test into one file."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_months_of_a_year_lie_in_ranges(spark, tmp_path, many_files):
+    rows = spark.range(24_000).select((2020 + F.col("id") % 2).cast("int").alias("year"), (F.col("id") % 12).cast("int").alias("month"), "id")
+    tables = TableSet(spark, str(tmp_path))
+    for size in (24_000, 12_000):
+        stored = layout.layout_partitioned(rows.limit(size).repartition(5), tables, "rows", "year", ["month"])
+        assert stored.count() == size and tables.current().read("rows").count() == size
+    ranges = stored.groupBy("year", F.col("_metadata.file_path")).agg(F.min("month").alias("low"), F.max("month").alias("high"))
+    ranges = sorted((r.year, r.low, r.high) for r in ranges.collect())
+    assert len(ranges) > 2
+    assert all(a[2] <= b[1] for a, b in zip(ranges, ranges[1:]) if a[0] == b[0])
 
 
 def test_layout_clustered(spark, sf_small):
@@ -70,5 +94,5 @@ def test_build_warehouse_counts_and_rerun(spark, sf_small, tmp_path):
     once = sorted(layout.build_warehouse(spark, sf_small, target).collect())
     twice = sorted(layout.build_warehouse(spark, sf_small, target).collect())
     assert once == twice
-    stored = spark.read.parquet(f"{target}/fact_review")
-    assert stored.count() == dict(once)["fact_review"]
+    stored = TableSet(spark, target).current()
+    assert {name: stored.read(name).count() for name in layout.WAREHOUSE_TABLES} == dict(once)
