@@ -14,7 +14,7 @@ better. Positives are found in one pass, and the windows they open are searched
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,9 @@ SAMPLE = 8192
 #: Cells at most, vectors of a shard on average, and anchors that search a shard together.
 CELLS, SHARD, ANCHORS = 256, 8192, 4096
 
-#: Vectors of a leaf at most, unless they are equal, and children of a node.
-LEAF, FAN = 256, 16
+#: Vectors of a leaf at most, unless they are equal, and children of a node. Comparing hundreds of vectors at
+#: once costs less than a step down the tree, so leaves are large.
+LEAF, FAN = 1024, 16
 
 #: Positives of an anchor, negatives of a positive, and the negatives' least and largest score in percent of the positive's.
 POSITIVES, NEGATIVES, LEAST, MOST = 5, 3, 50, 95
@@ -106,11 +107,19 @@ def grow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return order, np.array(centres), np.array(angles) + 1e-7, np.array(spans)
 
 
-def inner_products(vectors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer vectors; through floating point where that is exact too."""
-    if np.abs(vectors).max(initial=0).astype(float) * np.abs(anchor).max(initial=0) * vectors.shape[1] < 2**53:
-        return (vectors.astype(float) @ anchor.astype(float)).astype(np.int64)
-    return (vectors * anchor).sum(axis=1)
+class WholeVectors:
+    """Integer vectors with exact inner products; through floating point where that is exact too."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.whole, self.floats = vectors, vectors.astype(float)
+        self.largest = float(np.abs(self.floats).max(initial=0))
+
+    def against(self, anchor: np.ndarray) -> Callable[[int, int], np.ndarray]:
+        """Gives the scores of a span of the vectors with this anchor."""
+        floats = anchor.astype(float)
+        if self.largest * np.abs(floats).max(initial=0) * len(anchor) < 2**53:
+            return lambda first, last: (self.floats[first:last] @ floats).astype(np.int64)
+        return lambda first, last: (self.whole[first:last] * anchor).sum(axis=1)
 
 
 class Best:
@@ -195,7 +204,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, id_col: str = "vec_id"
     sphere = Sphere(max(1.0, float(np.sqrt(sizes.norm))) * (1 + 1e-9))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "label", "vector").toArrow()
     known_ids, known_labels, known = sample["id"].to_numpy(), sample["label"].to_numpy(), _matrix(sample["vector"], len(sample))
-    placed = sphere.place(known)
+    placed, sampled = sphere.place(known), WholeVectors(known)
     centres = placed[spread_centres(placed, min(CELLS, -(-sizes.n // SHARD)))[0]]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +248,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, id_col: str = "vec_id"
             low, high = sphere.bounds(vectors.astype(float), middle, angles)
             to_row, to_shard, limits = [], [], []
             for row, (own_id, label, positives) in enumerate(zip(*(batch.column(x).to_pylist() for x in ("id", "label", "positives")), strict=True)):
-                wanted = start(own_id, label, vectors[row], positives, inner_products(known, vectors[row]))
+                wanted = start(own_id, label, vectors[row], positives, sampled.against(vectors[row])(0, len(known)))
                 for k in range(len(cell)):
                     if any(w.wants(low[row, k], high[row, k]) for w in wanted):
                         to_shard += range(first[k], first[k] + shards[k])
@@ -252,7 +261,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, id_col: str = "vec_id"
         found = []
         if len(asked) and len(tree):
             ids, labels, spans = (np.frombuffer(tree[x][0].as_py(), np.int64) for x in ("ids", "labels", "spans"))
-            vectors = np.frombuffer(tree["vectors"][0].as_py(), np.int64).reshape(len(ids), -1)
+            vectors = WholeVectors(np.frombuffer(tree["vectors"][0].as_py(), np.int64).reshape(len(ids), -1))
             angles = np.frombuffer(tree["angles"][0].as_py(), float)
             centres = np.frombuffer(tree["centres"][0].as_py(), float).reshape(len(angles), -1)
             own = _matrix(asked["vector"], len(asked))
@@ -262,11 +271,12 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, id_col: str = "vec_id"
                 wanted = windows_of(positives)
                 for w, limit in zip(wanted, limits, strict=True):
                     w.limit = max(w.limit, limit)
+                scores = vectors.against(own[row])
+                fits = (labels == label) & (ids != own_id) if positives is None else labels != label
 
                 def leaf(first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-                    there = labels[first:last]
-                    fits = (there == label) & (ids[first:last] != own_id) if positives is None else there != label
-                    return inner_products(vectors[first:last][fits], own[row]), ids[first:last][fits]
+                    there = fits[first:last]
+                    return scores(first, last)[there], ids[first:last][there]
 
                 descend(wanted, low[row], high[row], spans, leaf)
                 for w, positive in zip(wanted, positives or [{"id": None, "score": None}], strict=True):
