@@ -37,6 +37,9 @@ BLOCK = 1024
 #: N-grams that are compared at once.
 COLUMNS = 1 << 13
 
+#: Bytes of n-gram sets that one part of the comparisons holds, on average.
+PART_BYTES = 1 << 25
+
 #: Bits of the bitmap that tells which sets may be in a cluster: 4 MB, whatever the input.
 MEMBER_BITS = 1 << 25
 
@@ -157,7 +160,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     `similarity`; words are separated by ASCII white space and compared unchanged. A class holds all
     documents that links connect. Returns doc_id, class_id (the least doc_id of the class) and n_links.
 
-    Equal texts are linked, repeated rows too. A null text or one without words has no links and is a class
+    Equal texts are linked, repeated rows too. Texts of any length are compared whole. A null text or one without words has no links and is a class
     of its own. Rows without an id keep their null id; their class takes another document's id if there is one.
     Other columns are ignored; an empty table gives an empty result.
     """
@@ -168,9 +171,12 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     clusters = components(stored(keys.join(buckets, "key").select(F.col("print").alias("a"), "b").filter("a != b").distinct(), "candidates"))
     members = clusters.select(F.col("node").alias("print"), F.col("root").alias("cluster")).unionByName(clusters.select(F.col("root").alias("print"), F.col("root").alias("cluster")).distinct())
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = _possible_members(signed.select("print", "grams"), members).join(members, "print").groupBy("print", "cluster").agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
+    # Equal sets become one row in the tasks that read them, so a set with very many copies never gathers in one task.
+    distinct = _possible_members(signed.select("print", "grams"), members).groupBy("print").agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
+    sets = stored(distinct.join(members, "print"), "clustered-sets")
     placed = sets.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    size = placed.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
+    parts = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     dealt = placed.select("print", "cluster", "grams", "copies", "blocks", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).withColumn("part", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(parts)))
 
     def verify(table: pa.Table) -> pa.Table:

@@ -39,6 +39,9 @@ Finish = Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]
 #: Gets stretches of text end to end and the starts of all windows in them; names equal windows alike.
 SameWindows = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
+#: Bytes of text in one part, on average.
+PART_BYTES = 1 << 26
+
 #: An anchor with more different stretches than this in one part is settled by window fingerprints.
 CROWDED = 2000
 
@@ -146,10 +149,13 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, *, length: int
 
     `same_windows` may compare windows by their text where units are bytes.
     `finish` makes the rows of the result, which have the columns of `schema`.
-    `parts` is how many parts the texts and fingerprints are dealt into, by default three for every two
-    shuffle partitions of the session; a part is handled by one task in one piece.
+    `parts` is how many parts the texts and fingerprints are dealt into; a part is handled by one task in one
+    piece. By default their number grows with the texts, so that a part holds PART_BYTES of them or less, and
+    there are at least three for every two shuffle partitions of the session.
     """
-    parts = parts or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2 + 1
+    if not parts:
+        size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+        parts = max(3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2, size // PART_BYTES) + 1
     candidates = length - context + 1
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ Benjamini-Hochberg procedure then bounds the share of ordinary strings among tho
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,21 +52,51 @@ MOST_BITS = 200
 
 MASK = "[SECRET]"
 
+SPAN = "struct<start:int,end:int,match:string>"
+
+#: Items that a walk takes at once. Spark copies an aggregate's state for each item, so a state never holds a long list.
+STRETCH = 128
+
+#: Code points of the blocks into which a text is cut before pieces are taken from it.
+CUT = 4096
+
+
+def _walk(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What a walk over an array yields: each step turns the state and an item into the next state and an array of values."""
+
+    def onward(done: Column, stretch: Column) -> Column:
+        after = F.aggregate(stretch, done["state"], lambda state, x: step(state, x)[0])
+        return F.struct(after.alias("state"), F.concat(done["states"], F.array(done["state"])).alias("states"))
+
+    def add(done: Column, x: Column) -> Column:
+        after, values = step(done["state"], x)
+        return F.struct(after.alias("state"), F.concat(done["values"], values).alias("values"))
+
+    def values(stretch: Column, state: Column) -> Column:
+        start = F.struct(state.alias("state"), F.array().cast(f"array<{kind}>").alias("values"))
+        return F.aggregate(stretch, start, add, lambda done: done["values"])
+
+    def over(stretches: Column) -> Column:
+        start = F.struct(state.alias("state"), F.slice(F.array(state), 1, 0).alias("states"))
+        return F.flatten(F.zip_with(stretches, F.aggregate(stretches, start, onward, lambda done: done["states"]), values))
+
+    # A transform of one element gives a computed array a name, so that it is not computed anew for each use.
+    cut = lambda xs: F.transform(F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / STRETCH).cast("int")), lambda i: F.slice(xs, i * STRETCH + 1, STRETCH))
+    return F.transform(F.transform(F.array(items), cut), over)[0]
+
 
 def _spans(text: Column, pattern: str) -> Column:
     """Start, end and text of each match of a pattern, from left to right, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+    def place(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + x["gap"]
         end = start + F.length(x["match"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match")))
 
-    listed = F.aggregate(sizes, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, listed).otherwise(empty)
+    return F.when(F.size(found) > 0, _walk(sizes, F.lit(0), SPAN, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _of_kind(spans: Column, kind: int) -> Column:
@@ -122,11 +153,30 @@ def _deviation(run: Column) -> Column:
     return F.greatest(uniform, zero) + runs_score + serial
 
 
+def _apart(runs: Column, base: Column) -> Column:
+    """The runs that touch none of the base spans; both are ordered by start, and runs never overlap each other."""
+    span = lambda s, match: F.struct(s["start"].alias("start"), s["end"].alias("end"), match.alias("match"))
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("match"))
+    both = F.array_sort(F.concat(runs, F.transform(base, lambda b: span(b, F.lit(None).cast("string"))), F.array(last)))
+
+    def step(state: Column, x: Column) -> tuple[Column, Column]:
+        # A run waits until the next one begins, because a base span may still start inside it.
+        waiting, covered, is_run = state["waiting"], state["covered"], x["match"].isNotNull()
+        none = F.array().cast(f"array<{SPAN}>")
+        free = F.when(x["start"] >= covered, F.array(x)).otherwise(none)
+        spared = F.filter(waiting, lambda r: r["end"] <= x["start"])
+        after = F.struct(F.when(is_run, free).otherwise(spared).alias("waiting"), F.when(is_run, covered).otherwise(F.greatest(covered, x["end"])).alias("covered"))
+        return after, F.when(is_run, waiting).otherwise(none)
+
+    start = F.struct(F.array().cast(f"array<{SPAN}>").alias("waiting"), F.lit(0).alias("covered"))
+    return F.when((F.size(runs) > 0) & (F.size(base) > 0), _walk(both, start, SPAN, step)).otherwise(runs)
+
+
 def _runs(text: Column, base: Column) -> Column:
     """Runs worth a test that touch none of the base spans; `bits` is the negative logarithm of their p-value."""
-    wanted = F.filter(_spans(text, RUN), lambda s: s["match"].rlike("[A-Za-z]") & ~s["match"].rlike("^[^0-9]*[-/_+][^0-9]*$") & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    wanted = F.filter(_spans(text, RUN), lambda s: s["match"].rlike("[A-Za-z]") & ~s["match"].rlike("^[^0-9]*[-/_+][^0-9]*$"))
     bits = lambda run: F.when(_deviation(run) <= MOST_DEVIATION, F.least(F.greatest(F.floor(_surprise(run)), F.lit(0)), F.lit(MOST_BITS))).otherwise(0).cast("int")
-    return F.transform(wanted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), bits(s["match"]).alias("bits")))
+    return F.transform(_apart(wanted, base), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), bits(s["match"]).alias("bits")))
 
 
 def _least_bits(counts: dict[int, int]) -> int:
@@ -145,6 +195,7 @@ def scan(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None)
     Spans count code points from 0, the end is exclusive, and they are ordered by start, then kind. Runs that
     touch a pattern's match are not listed again as random. A null text is empty and has no spans; repeated
     rows get the same spans; columns that the table has already stay as they are, except one named `secrets`.
+    Time grows with a text's length and its number of secrets, so very long texts are scanned whole.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     kept = [c for c in keep or docs.columns if c != "secrets"]
@@ -158,13 +209,22 @@ def scan(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None)
 
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by MASK."""
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
+
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        between = F.array(F.struct(at.alias("start"), s["start"].alias("end")))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, between).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+
+    ordered = F.concat(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(end))
+    kept = _walk(ordered, F.lit(0), "struct<start:int,end:int>", step)
 
-    def replace(done: Column, s: Column) -> Column:
-        between = F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(MASK))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], between).alias("out"))
+    def cut(blocks: Column, piece: Column) -> Column:
+        first, last = F.floor(piece["start"] / CUT).cast("int"), F.floor(piece["end"] / CUT).cast("int")
+        return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), piece["start"] % CUT + 1, piece["end"] - piece["start"])
 
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0))
+    masked = F.transform(F.array(blocks), lambda blocks: F.array_join(F.transform(kept, lambda piece: cut(blocks, piece)), MASK))
+    return F.when(F.size(spans) > 0, masked[0]).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

@@ -52,6 +52,9 @@ MARKED_SHARE = 20
 #: A slot holds article text if it has at least one part in so many of the text of the largest slot.
 LEAST_SHARE = 10
 
+#: Containers inside each other that a path tells apart. Deeper ones count as beside each other, as in browsers.
+DEPTH = 512
+
 _ARTICLE = re.compile(r"/(?:article|main)(?:\.[^/]*)?$")
 _PRIME = (1 << 31) - 1
 
@@ -62,6 +65,7 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     An empty text tells that a container starts. Blocks inside tags that never hold an article are left out.
     """
     path: list[tuple[str, str, bool]] = [("", "", False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -83,18 +87,25 @@ def read_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if name in CONTAINERS:
             yield from block()
             if tag[2]:
-                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == name), None)
-                if depth is not None:
-                    del path[depth:]
+                while opened[name]:
+                    closed = path.pop()[0]
+                    opened[closed] -= 1
+                    if closed == name:
+                        break
             else:
                 names = [re.findall("[a-z]+", n) for m in _NAMES.finditer(tag[4]) for n in (m[1] or m[2] or m[3] or "").lower().split()]
                 hints = ASIDE_WORDS.intersection([name, *(w for n in names if STATES.isdisjoint(n) for w in n)])
-                if any(p[0] == "article" for p in path):
+                if opened["article"]:
                     hints -= {"header"}  # An article's own header holds its title.
+                around = path[-1][1]
                 mark = MARK if hints and name not in FRAMES else ""
+                if len(path) > DEPTH:
+                    mark = mark or MARK * around.endswith(MARK)
+                    around = around.rpartition("/")[0]
                 words = [w for n in names for w in n][:2]
                 aside = name in ASIDE_TAGS or path[-1][2]
-                path.append((name, f"{path[-1][1]}/{'.'.join([name, *words])}{mark}", aside))
+                path.append((name, f"{around}/{'.'.join([name, *words])}{mark}", aside))
+                opened[name] += 1
                 if not aside:
                     yield path[-1][1], "", 0
         elif name in BLOCKS:
@@ -243,7 +254,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     The text is the article's blocks in page order, joined by line breaks, with character references decoded
     and white space inside a block turned into single spaces. Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and comments are left out, unless the article itself lies inside them. A null or empty page has an empty text; pages
-    with a null or broken url share one template. Repeated rows are extracted alike, other columns ignored;
+    with a null or broken url share one template. Very long and deeply nested pages are read whole. Repeated rows are extracted alike, other columns ignored;
     an empty table gives an empty result.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
