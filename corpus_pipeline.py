@@ -30,8 +30,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Mask secrets in the texts; every document stays, and n_chars follows its text."""
-    masked = secret_scan.scan(docs).withColumn("text", secret_scan.mask(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    # The other columns travel as one, so that none can clash with what the scan adds.
+    found = secret_scan.scan(docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text"))
+    length = F.when(F.size("secrets") > 0, F.length("masked")).otherwise(F.col("row.n_chars")).cast("long")
+    changed = {"text": F.col("masked"), "n_chars": length}
+    masked = found.withColumn("masked", secret_scan.mask(F.col("text"), F.col("secrets")))
+    return masked.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
