@@ -61,6 +61,11 @@ STRETCH = 128
 CUT = 4096
 
 
+def _once(array: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a computed array under a name, so that it is not computed anew for each use."""
+    return F.transform(F.array(array), use)[0]
+
+
 def _walk(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
     """What a walk over an array yields: each step turns the state and an item into the next state and an array of values."""
 
@@ -80,23 +85,24 @@ def _walk(items: Column, state: Column, kind: str, step: Callable[[Column, Colum
         start = F.struct(state.alias("state"), F.slice(F.array(state), 1, 0).alias("states"))
         return F.flatten(F.zip_with(stretches, F.aggregate(stretches, start, onward, lambda done: done["states"]), values))
 
-    # A transform of one element gives a computed array a name, so that it is not computed anew for each use.
     cut = lambda xs: F.transform(F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / STRETCH).cast("int")), lambda i: F.slice(xs, i * STRETCH + 1, STRETCH))
-    return F.transform(F.transform(F.array(items), cut), over)[0]
+    return _once(_once(items, cut), over)
 
 
 def _spans(text: Column, pattern: str) -> Column:
     """Start, end and text of each match of a pattern, from left to right, in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
 
     def place(at: Column, x: Column) -> tuple[Column, Column]:
         start = at + x["gap"]
         end = start + F.length(x["match"])
         return end, F.array(F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match")))
 
-    return F.when(F.size(found) > 0, _walk(sizes, F.lit(0), SPAN, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def located(found: Column) -> Column:
+        gaps = F.transform(F.split(text, pattern, -1), F.length)
+        sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        return F.when(F.size(found) > 0, _walk(sizes, F.lit(0), SPAN, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
 def _of_kind(spans: Column, kind: int) -> Column:
@@ -176,7 +182,8 @@ def _runs(text: Column, base: Column) -> Column:
     """Runs worth a test that touch none of the base spans; `bits` is the negative logarithm of their p-value."""
     wanted = F.filter(_spans(text, RUN), lambda s: s["match"].rlike("[A-Za-z]") & ~s["match"].rlike("^[^0-9]*[-/_+][^0-9]*$"))
     bits = lambda run: F.when(_deviation(run) <= MOST_DEVIATION, F.least(F.greatest(F.floor(_surprise(run)), F.lit(0)), F.lit(MOST_BITS))).otherwise(0).cast("int")
-    return F.transform(_apart(wanted, base), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), bits(s["match"]).alias("bits")))
+    apart = _once(wanted, lambda runs: _apart(runs, base))
+    return F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), bits(s["match"]).alias("bits")))
 
 
 def _least_bits(counts: dict[int, int]) -> int:
@@ -223,8 +230,8 @@ def mask(text: Column, spans: Column) -> Column:
         return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), piece["start"] % CUT + 1, piece["end"] - piece["start"])
 
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0))
-    masked = F.transform(F.array(blocks), lambda blocks: F.array_join(F.transform(kept, lambda piece: cut(blocks, piece)), MASK))
-    return F.when(F.size(spans) > 0, masked[0]).otherwise(text)
+    masked = _once(blocks, lambda blocks: F.array_join(F.transform(kept, lambda piece: cut(blocks, piece)), MASK))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:
