@@ -37,9 +37,6 @@ BLOCK = 1024
 #: N-grams that are compared at once.
 COLUMNS = 1 << 13
 
-#: Bytes of n-gram sets that one part of the comparisons holds, on average.
-PART_BYTES = 1 << 25
-
 #: Bits of the bitmap that tells which sets may be in a cluster: 4 MB, whatever the input.
 MEMBER_BITS = 1 << 25
 
@@ -173,10 +170,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     # Equal sets become one row in the tasks that read them, so a set with very many copies never gathers in one task.
     distinct = _possible_members(signed.select("print", "grams"), members).groupBy("print").agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
-    sets = stored(distinct.join(members, "print"), "clustered-sets")
+    sets = distinct.join(members, "print")
     placed = sets.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    size = placed.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
-    parts = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = placed.select("print", "cluster", "grams", "copies", "blocks", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).withColumn("part", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(parts)))
 
     def verify(table: pa.Table) -> pa.Table:
