@@ -67,6 +67,11 @@ class PartTable:
             return None
         return records.orderBy(F.desc("version")).first()
 
+    def holds(self, stream: str, batch: int) -> bool:
+        """Whether this batch of a stream is in the table already."""
+        version = self.version()
+        return version is not None and version.applied.get(stream, -1) >= batch
+
     def read(self, parts: Iterable[object] | None = None) -> DataFrame | None:
         """The table, or only these parts of it; None before the first change."""
         version = self.version()
@@ -108,10 +113,27 @@ def hash_bucket(columns: Sequence[str], buckets: int):
 
 
 def bucket_table(spark: SparkSession, path: str) -> PartTable:
-    """A table in hash buckets of its key, as ``upsert_by_key`` keeps it."""
+    """A table in hash buckets of its key, as ``upsert_by_key`` and ``add_by_key`` keep it."""
     return PartTable(spark, path, "bucket")
 
 
+def add_by_key(increments: DataFrame, path: str, key: Sequence[str], buckets: int, stream: str, batch: int) -> None:
+    """Add ``increments`` to the totals stored at ``path`` under the same key; insert new keys.
+
+    The table keeps the number of the last batch from each stream and changes together with
+    it, so a batch that is repeated after a failure counts once.
+    """
+    table = bucket_table(increments.sparkSession, path)
+    if table.holds(stream, batch):
+        return
+    new = increments.withColumn("bucket", hash_bucket(key, buckets))
+    old = table.read()
+    if old is not None:
+        sums = [F.sum(c).alias(c) for c in increments.columns if c not in key]
+        new = old.select(*new.columns).unionByName(new).groupBy(*key, "bucket").agg(*sums).select(*new.columns)
+    table.change(new, range(buckets), {stream: batch})
+
+
 def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
     """Replace the rows of the table at ``path`` whose key is in ``updates``; insert the rest.
 

@@ -7,13 +7,11 @@ stopped and restarted from it at any point:
   ``daily_review_watermark_stream``) write through Spark's file sink, whose commit
   log makes each output file visible exactly once, even when a batch is repeated
   after a failure.
-- Running totals (``checkin_count_stream``, ``daily_review_count_stream``) keep
-  their totals in Spark's state store and upsert the changed keys of each batch
-  into a stored table.  The upserted values are totals, not increments, so a
-  repeated batch writes the same values again.
-- ``cube_stream`` folds each batch into the stored review cube.  The cube keeps the
-  number of the last batch from each stream and changes together with it, so a
-  batch repeated after a failure counts nothing twice.
+- Running totals (``checkin_count_stream``, ``daily_review_count_stream``) add the
+  counts of each batch to a stored table, and ``cube_stream`` folds each batch into
+  the stored review cube.  These tables keep the number of the last batch from each
+  stream and change together with it, so a batch repeated after a failure counts
+  nothing twice.  The totals lie nowhere else: no state store holds a second copy.
 
 No job drops rows for lateness except ``daily_review_watermark_stream``, whose
 point is to finalize old days.  Jobs run with the trigger given by the caller;
@@ -22,6 +20,8 @@ point is to finalize old days.  Jobs run with the trigger given by the caller;
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +30,7 @@ from ..functions import keys
 from ..plans.refresh import CubeStore
 from ..plans.warehouse import fact_review, valid_checkins
 from ..schemas import CUBE_COLUMNS
-from ..sources.store import upsert_by_key
+from ..sources.store import add_by_key, upsert_by_key
 
 CATCH_UP = {"availableNow": True}
 
@@ -42,6 +42,11 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or CATCH_UP)).start()
 
 
+def _stream_id(batch: DataFrame) -> str:
+    """The identity of the stream that a batch comes from, which its checkpoint keeps."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a catch-up query to stop, raising its failure if it failed."""
     query.awaitTermination()
@@ -87,6 +92,14 @@ def late_review_stream(reviews: DataFrame, path: str, checkpoint: str,
 
 # ---------------------------------------------------------------- running totals
 
+def _totals_sink(rows: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, key: list[str],
+                 checkpoint: str, buckets: int, trigger: dict | None) -> StreamingQuery:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_by_key(count(batch), path, key, buckets, _stream_id(batch), batch_id)
+
+    return _start(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
+
+
 def _upsert_sink(totals: DataFrame, path: str, key: list[str], checkpoint: str, buckets: int,
                  trigger: dict | None) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +118,7 @@ def checkin_counts(checkins: DataFrame) -> DataFrame:
 def checkin_count_stream(checkins: DataFrame, path: str, checkpoint: str, buckets: int = 16,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the running check-in count per business in the table at ``path``."""
-    return _upsert_sink(checkin_counts(checkins), path, ["business_id"], checkpoint, buckets, trigger)
+    return _totals_sink(checkins, checkin_counts, path, ["business_id"], checkpoint, buckets, trigger)
 
 
 def _with_elite(facts: DataFrame, dim_user: DataFrame) -> DataFrame:
@@ -155,9 +168,8 @@ def fold_batch(store: CubeStore, reviews: DataFrame, batch_id: int) -> None:
     A batch is known by its number and its stream, whose identity its checkpoint keeps, so a stream
     that starts from a new checkpoint never takes its batches for those of an earlier one.
     """
-    stream = reviews.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     if not reviews.isEmpty():
-        store.fold(reviews, stream, batch_id)
+        store.fold(reviews, _stream_id(reviews), batch_id)
 
 
 def cube_stream(reviews: DataFrame, store: CubeStore, checkpoint: str,
