@@ -30,7 +30,7 @@ from ..functions import keys
 from ..plans.refresh import CubeStore
 from ..plans.warehouse import fact_review, valid_checkins
 from ..schemas import CUBE_COLUMNS
-from ..sources.store import add_by_key, upsert_by_key
+from ..sources.store import add_by_key
 
 CATCH_UP = {"availableNow": True}
 
@@ -100,16 +100,6 @@ def _totals_sink(rows: DataFrame, count: Callable[[DataFrame], DataFrame], path:
     return _start(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
 
 
-def _upsert_sink(totals: DataFrame, path: str, key: list[str], checkpoint: str, buckets: int,
-                 trigger: dict | None) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, path, key, buckets)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
-
-
 def checkin_counts(checkins: DataFrame) -> DataFrame:
     """Valid check-in items per business, counted as the check-in fact counts rows."""
     return valid_checkins(checkins).groupBy("business_id").agg(F.count(F.lit(1)).alias("checkin_count"))
@@ -136,7 +126,8 @@ def daily_review_counts(reviews: DataFrame, dim_user: DataFrame) -> DataFrame:
 def daily_review_count_stream(reviews: DataFrame, dim_user: DataFrame, path: str, checkpoint: str,
                               buckets: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Keep daily review counts at ``path``; late reviews update their old days."""
-    return _upsert_sink(daily_review_counts(reviews, dim_user), path, ["date_id"], checkpoint, buckets, trigger)
+    return _totals_sink(reviews, lambda batch: daily_review_counts(batch, dim_user), path, ["date_id"],
+                        checkpoint, buckets, trigger)
 
 
 def daily_reviews_with_lateness(reviews: DataFrame, dim_user: DataFrame, lateness: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pathlib import Path
 from starmart import schemas
 from starmart.sources.store import add_by_key, bucket_table
 from starmart.streaming import jobs
-from starmart.streaming.sources import checkin_stream
+from starmart.streaming.sources import checkin_stream, review_stream
+
+from .test_stored import review
 
 
 def deliver(spark, rows, schema, path):
@@ -28,3 +30,15 @@ def test_a_repeated_batch_adds_nothing(spark, tmp_path):
     for stream, batch in (("first", 0), ("first", 0), ("first", 1), ("second", 0), ("first", 1)):
         add_by_key(rows, path, ["k"], 4, stream, batch)
     assert sorted((r.k, r.n, r.m) for r in bucket_table(spark, path).read().collect()) == [("a", 6, None), ("b", 3, 3)]
+
+
+def test_late_reviews_add_to_their_day_without_a_state_store(spark, tmp_path):
+    source, out, checkpoint = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
+    users = spark.createDataFrame([("ann", 1), ("bob", 0)], "user_id string, elite int")
+    for rows in ([review("r1", "ann", "cafe", "2019-05-01", 5), review("r2", "bob", "cafe", "2021-05-01", 5)],
+                 [review("r3", "eve", "cafe", "2019-05-01", 5), review("r4", "bob", "cafe", "2019-5-1", 5)]):
+        deliver(spark, rows, schemas.REVIEWS, source)
+        jobs.run_to_end(jobs.daily_review_count_stream(review_stream(spark, source), users, out, checkpoint))
+    got = sorted((r.date_id, r.n_reviews, r.n_elite) for r in bucket_table(spark, out).read().collect())
+    assert got == [("20190501", 2, 1), ("20210501", 1, 0)]
+    assert not Path(checkpoint, "state").exists()
