@@ -20,9 +20,10 @@ point is to finalize old days.  Jobs run with the trigger given by the caller;
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,7 @@ from ..functions import keys
 from ..plans.refresh import CubeStore
 from ..plans.warehouse import fact_review, valid_checkins
 from ..schemas import CUBE_COLUMNS
+from ..session import ROCKSDB_STATE_STORE
 from ..sources.store import add_by_key
 
 CATCH_UP = {"availableNow": True}
@@ -130,6 +132,26 @@ def daily_review_count_stream(reviews: DataFrame, dim_user: DataFrame, path: str
                         checkpoint, buckets, trigger)
 
 
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams first started in here keep their state in RocksDB, in one partition per core at most.
+
+    Every state partition writes files in every batch, however few rows it holds.  A stream's
+    checkpoint keeps both settings, so later starts follow them.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.shuffle.partitions": str(partitions),
+              "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def daily_reviews_with_lateness(reviews: DataFrame, dim_user: DataFrame, lateness: str) -> DataFrame:
     """Daily counts keyed by review day, finalized once the review days seen pass a day by ``lateness``.
 
@@ -148,7 +170,8 @@ def daily_review_watermark_stream(reviews: DataFrame, dim_user: DataFrame, path:
                                   lateness: str = f"{LATE_AFTER_DAYS} days",
                                   trigger: dict | None = None) -> StreamingQuery:
     """Append each finalized day's counts to ``path``, once."""
-    return _file_sink(daily_reviews_with_lateness(reviews, dim_user, lateness), path, checkpoint, trigger)
+    with _small_state(reviews.sparkSession):
+        return _file_sink(daily_reviews_with_lateness(reviews, dim_user, lateness), path, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- review cube

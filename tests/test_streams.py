@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from starmart import schemas
 from starmart.sources.store import add_by_key, bucket_table
 from starmart.streaming import jobs
@@ -10,6 +12,14 @@ from starmart.streaming.sources import checkin_stream, review_stream
 from .test_stored import review
 
 
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def deliver(spark, rows, schema, path):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
@@ -42,3 +52,14 @@ def test_late_reviews_add_to_their_day_without_a_state_store(spark, tmp_path):
     got = sorted((r.date_id, r.n_reviews, r.n_elite) for r in bucket_table(spark, out).read().collect())
     assert got == [("20190501", 2, 1), ("20210501", 1, 0)]
     assert not Path(checkpoint, "state").exists()
+
+
+def test_open_days_take_no_more_state_partitions_than_cores(spark, tmp_path, many_partitions):
+    source, out, checkpoint = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
+    users = spark.createDataFrame([("ann", 1)], "user_id string, elite int")
+    deliver(spark, [review("r1", "ann", "cafe", "2019-05-01", 5), review("r2", "ann", "cafe", "2020-05-01", 5)], schemas.REVIEWS, source)
+    jobs.run_to_end(jobs.daily_review_watermark_stream(review_stream(spark, source), users, out, checkpoint))
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("20190501", 1, 1)]
+    partitions = [p for p in Path(checkpoint, "state", "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
