@@ -15,6 +15,8 @@ sum several reviews, so average stars can exceed 5.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +57,17 @@ def cube_review(fact_rows: DataFrame, dim_date: DataFrame | None, dim_business:
     return resolve_cells(cube_cells(fact_rows), dim_date, dim_business, dim_user)
 
 
-def merge_cells(*parts: DataFrame) -> DataFrame:
-    """Add up cube parts cell by cell (sums merge, so parts may overlap in cells)."""
-    out = parts[0].select(*CUBE_COLUMNS)
+def merge_cells(*parts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Add up cube parts cell by cell (sums merge, so parts may overlap in cells).
+
+    ``also`` names columns to keep that have one value in each cell.
+    """
+    out = parts[0].select(*CUBE_COLUMNS, *also)
     for p in parts[1:]:
-        out = out.unionByName(p.select(*CUBE_COLUMNS))
-    return out.groupBy(*CUBE_KEYS, "user_type").agg(
+        out = out.unionByName(p.select(*CUBE_COLUMNS, *also))
+    return out.groupBy(*CUBE_KEYS, "user_type", *also).agg(
         *[F.sum(c).alias(c) for c in CUBE_COLUMNS if c not in CUBE_KEYS and c != "user_type"]
-    ).select(*CUBE_COLUMNS)
+    ).select(*CUBE_COLUMNS, *also)
 
 
 def star_join_reviews(fact_rows: DataFrame, dim_date: DataFrame, dim_business: DataFrame,

@@ -2,9 +2,11 @@
 the stored review fact, without rebuilding from all reviews.
 
 The stored cube lies in parts by ``year_month``.  A refresh sums the new reviews into
-cube cells, merges them with the stored cells of the months they touch (sums merge, so
-the result equals a full rebuild), and replaces those months together.  Readers see the
-cube as it was before or after a refresh, never in between.
+cube cells and adds them to the months they touch, all together.  Readers see the cube as
+it was before or after a refresh, never in between, and the sum of each cell, so the
+result equals a full rebuild.  Most refreshes bring a few late reviews for many old
+months.  Their cells get files of their own, and a month is written anew only when it
+lies in many folders; what is written then grows with the reviews, not with the cube.
 
 Before the new reviews are joined, the stored date dimension is extended with their
 days; otherwise reviews on days seen for the first time would find no date row.
@@ -16,7 +18,7 @@ their own; a merge rewrites only the buckets that hold a review it replaces.
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import keys
-from ..schemas import CUBE_COLUMNS, FACT_REVIEW_COLUMNS
+from ..schemas import CUBE_COLUMNS, CUBE_KEYS, FACT_REVIEW_COLUMNS
 from ..session import run_dir
 from ..sources.store import PartTable, bucket_table, read_table, store_and_read, upsert_by_key, write_table
 from .cube import CUBE_REVIEW_SQL, cube_cells, merge_cells, resolve_cells
@@ -34,6 +36,9 @@ from .warehouse import WAREHOUSE_SQL, FACT_REVIEW_SQL, Warehouse, date_attribute
 
 UTC = dt.timezone.utc
 
+#: A month of the stored cube that lies in this many folders is gathered into one by its next change.
+FOLDERS_PER_MONTH = 16
+
 
 def arrived_between(reviews: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     """Reviews committed in ``[start, end)``; the range is pushed down to the scan."""
@@ -88,7 +93,9 @@ class CubeStore:
 
     # cube ------------------------------------------------------------------
     def cube(self) -> DataFrame | None:
-        return self.table.read()
+        """The stored cube, each cell summed over the refreshes that added to it."""
+        stored = self.table.read()
+        return None if stored is None else merge_cells(stored, also=["year_month"])
 
     def fold(self, new_reviews: DataFrame, stream: str | None = None, batch: int = 0) -> int:
         """Fold new reviews into the stored cube; returns how many of them the cube counts.
@@ -98,8 +105,7 @@ class CubeStore:
         failure counts once.
         """
         if stream is not None:
-            version = self.table.version()
-            if version is not None and version.applied.get(stream, -1) >= batch:
+            if self.table.holds(stream, batch):
                 return 0
         cells = cube_cells(fact_review(new_reviews)).persist()
         delta = with_year_month(resolve_cells(cells, self.extend_dates(cells), self.dim_business(),
@@ -111,11 +117,14 @@ class CubeStore:
         cells.unpersist()
         return sum(r["n"] for r in months)
 
-    def merge(self, cells: DataFrame, months: Iterable[str], applied: dict[str, int] | None = None) -> int:
-        """Add cells of these months to the stored ones; returns the stored cube's cell count."""
-        stored = self.table.read(months)
-        merged = cells if stored is None else with_year_month(merge_cells(stored, cells))
-        return self.table.change(merged.select(*CUBE_COLUMNS, "year_month"), months, applied)
+    def merge(self, cells: DataFrame, months: Iterable[str], applied: dict[str, int] | None = None) -> None:
+        """Add cells of these months to the stored ones."""
+        version = self.table.version()
+        folders = Counter(p.part for p in version.parts) if version else Counter()
+        scattered = [m for m in months if folders[m] >= FOLDERS_PER_MONTH]
+        if scattered:
+            cells = merge_cells(self.table.read(scattered), cells, also=["year_month"])
+        self.table.change(cells.select(*CUBE_COLUMNS, "year_month"), scattered, applied)
 
 
 def start_store(wh: Warehouse, root: str, first_reviews: DataFrame | None) -> CubeStore:
@@ -167,11 +176,15 @@ def replay_cube_by_month(wh: Warehouse, root: str) -> DataFrame:
     counted: dict[str, dict[str, int]] = defaultdict(dict)
     for r in staged.groupBy("arrival_month", "year_month").agg(F.sum("n_reviews").alias("n")).collect():
         counted[r["arrival_month"]][r["year_month"]] = r["n"]
+    # A cell joins the stored cube in the first month that has a review for it.
+    first = staged.groupBy(*CUBE_KEYS).agg(F.min("arrival_month").alias("arrival_month"))
+    new_cells = {r["arrival_month"]: r["count"] for r in first.groupBy("arrival_month").count().collect()}
     steps, n_cells = [], 0
     for label, n_arrived in arrived:
         months = counted[label]
         if months:
-            n_cells = store.merge(staged.where(F.col("arrival_month") == label), months)
+            store.merge(staged.where(F.col("arrival_month") == label), months)
+            n_cells += new_cells.get(label, 0)
         steps.append((label, n_arrived, sum(months.values()), n_cells))
     return wh.spark.createDataFrame(steps, REPLAY_SCHEMA)
 

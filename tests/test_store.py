@@ -5,10 +5,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import schemas
+from starmart.plans import refresh
 from starmart.plans.refresh import CubeStore, start_store
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.store import PartTable, bucket_table, upsert_by_key
 
+from .test_stored import review, wh
+
+__all__ = ["wh"]
+
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
@@ -56,3 +62,17 @@ def test_cube_counts_each_batch_once_and_takes_new_streams(spark, odd_dir, tmp_p
     assert store.fold(late, "first", 3) == 0 and total() == before + added
     assert store.fold(late, "second", 0) == added and total() == before + 2 * added
     assert store.fold(late, "first", 3) == 0
+
+
+def test_late_reviews_leave_stored_months_in_place(spark, wh, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "FOLDERS_PER_MONTH", 2)
+    store = start_store(wh, str(tmp_path / "s"), wh.reviews)
+    folders = lambda: {p.folder for p in store.table.version().parts if p.part == "201905"}
+    cell = lambda: [(r.n_reviews, r.total_stars) for r in store.cube().where("date_id = '20190501'").collect()]
+    late = lambda i: spark.createDataFrame([review(f"late{i}", "ann", "cafe", "2019-05-01", 1)], schemas.REVIEWS)
+    first = folders()
+    store.fold(late(1))
+    assert first < folders() and cell() == [(3, 6)]
+    # A month in many folders is gathered into one.
+    store.fold(late(2))
+    assert len(folders()) == 1 and cell() == [(4, 7)]
