@@ -111,18 +111,23 @@ class StoredWarehouse:
         Reviews whose id is stored already are left out, so loading a delivery again changes nothing.
         """
         now = self.tables.current()
-        arrived = with_year_month(fact_review(reviews))
-        known = now.read("fact_review", _values(arrived, "year_month")).select("review_id")
+        # Kept, so that Spark knows how small a delivery is and sends it to the stored rows, not these around.
+        arrived = with_year_month(fact_review(reviews)).persist()
+        known = now.read("fact_review", _values(arrived, "year_month")).select("review_id").join(
+            arrived.select("review_id"), "review_id", "left_semi")
         fact = self._stage("fact_review", arrived.join(known, "review_id", "left_anti").select(*arrived.columns))
         refused = quarantine_reviews(reviews)
         refused = refused.join(now.read("quarantine_reviews").select("review_id"), "review_id", "left_anti")
         changes = [fact, self._stage("quarantine_reviews", refused)]
         if fact.parts:
             cells = with_year_month(self._resolve(now, cube_cells(fact.rows))).persist()
-            months = _values(cells, "year_month")
+            # Months that only gain cells get another folder; only those with a changed cell are written anew.
+            months = _values(now.read("cube_review", _values(cells, "year_month")).join(
+                cells.select(*CUBE_KEYS), CUBE_KEYS, "left_semi"), "year_month")
             merged = with_year_month(merge_cells(now.read("cube_review", months), cells))
             changes += [self._new_days(now, fact.rows), self._stage("cube_review", merged, months)]
             cells.unpersist()
+        arrived.unpersist()
         return self.tables.publish(*changes)
 
     @staticmethod

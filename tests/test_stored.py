@@ -139,3 +139,12 @@ def test_small_loads_leave_few_folders_after_compaction(spark, stored):
     version = stored.tables.current().record
     again = stored.compact(["fact_review"]).first()
     assert again.n_files_before == again.n_files_after == 2 and stored.tables.current().record == version
+
+
+def test_a_load_rewrites_only_months_with_changed_cells(spark, stored):
+    folders = lambda: {p["folder"] for p in stored.tables.current().parts("cube_review")}
+    first = folders()
+    stored.load(reviews(spark, [review("n1", "bob", "cafe", "2019-05-01", 1), review("n2", "ann", "cafe", "2019-06-02", 2)]))
+    assert first < folders() and len(cells(stored)) == 4
+    stored.load(reviews(spark, [review("n3", "bob", "cafe", "2019-05-01", 1)]))
+    assert len(first & folders()) == 1 and ("20190501", "bob", 0, 2, 0, 2) in cells(stored)
