@@ -111,7 +111,7 @@ class StoredWarehouse:
         Reviews whose id is stored already are left out, so loading a delivery again changes nothing.
         """
         now = self.tables.current()
-        # Kept, so that Spark knows how small a delivery is and sends it to the stored rows, not these around.
+        # Kept, so that Spark knows the size of the delivery; it broadcasts a small one instead of shuffling stored rows.
         arrived = with_year_month(fact_review(reviews)).persist()
         known = now.read("fact_review", _values(arrived, "year_month")).select("review_id").join(
             arrived.select("review_id"), "review_id", "left_semi")

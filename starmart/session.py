@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-# Streaming totals keep their state in RocksDB, off the JVM heap, so state can outgrow memory.
+# Streams keep their state in RocksDB, off the JVM heap, so state can outgrow memory.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LOCAL_FALLBACK: dict[str, str] = {}
 
