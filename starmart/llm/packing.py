@@ -11,14 +11,13 @@ are then spread over step groups, so that the groups of a training step cost abo
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from starmart.llm.text import chunks, utf8
+from starmart.llm.text import chunks, utf8, word_table
 
 #: Tokens of the longest context; a power of two.
 MAX_TOKENS = 1024
@@ -43,11 +42,42 @@ END_ID = 0
 #: Characters of known words that a task remembers at most.
 KNOWN_CHARACTERS = 1 << 23
 
-# No token of a byte-level BPE reaches across these places, so the text before and after them can be encoded
-# on its own: before a mark that follows a letter, and around a single blank between two characters that no
-# Unicode version counts as blank.
-_SOLID = r"[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
-_BREAK = re.compile(rf"(?=[ \n.,!?])(?:(?<={_SOLID})(?=[ \n]{_SOLID})|(?<=[a-zà-öø-ÿ])(?=[.,!?]))|(?<={_SOLID}\n)(?={_SOLID})")
+# Lead bytes of the characters beyond ASCII that some Unicode version counts as blank or as a format character.
+_BLANK_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
+_BLANKS = np.array([0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), *range(0x2028, 0x2030), *range(0x205F, 0x2070), 0x3000, 0xFEFF])
+
+_SOLID = word_table(b"\t\n\v\f\r\x1c\x1d\x1e\x1f ")
+_SPACES = ~word_table(b" \n")
+_MARKS = ~word_table(b".,!?")
+_LETTERS = ~word_table(bytes(range(0x61, 0x7B)))
+# Second bytes of à to ÿ, without the division sign; their first byte is 0xC3.
+_ACCENTED = ~word_table(bytes([*range(0xA0, 0xB7), *range(0xB8, 0xC0)]))
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """First bytes of the words of UTF-8 texts; a word ends where the next one starts.
+
+    No token of a byte-level BPE reaches across these places, so each word can be encoded on its own: before
+    a mark that follows a letter, and around a single blank between two characters that no Unicode version
+    counts as blank.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
+    solid = _SOLID[data]
+    leads = np.flatnonzero(_BLANK_LEADS[data])
+    first, second, third = (data[np.minimum(leads + i, len(data) - 1)].astype(np.int64) & 0x3F for i in range(3))
+    code = np.where(data[leads] == 0xC2, 0x80 | second, (first & 0xF) << 12 | second << 6 | third)
+    blank = leads[np.isin(code, _BLANKS)]
+    # A blank of two bytes also takes the byte behind it, so at most a cut is left out there.
+    for i in range(3):
+        solid[np.minimum(blank + i, len(data) - 1)] = False
+    single = np.flatnonzero(_SPACES[data[1:-1]] & solid[:-2] & solid[2:] & ~starts[1:-2] & ~starts[2:-1]) + 1
+    letter = _LETTERS[data]
+    letter[1:] |= (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+    starts[1:-1] |= _MARKS[data[1:]] & letter[:-1]
+    starts[single] = True
+    starts[single[data[single] == 0x0A] + 1] = True
+    return np.flatnonzero(starts[:-1])
 
 
 class WordEncoder:
@@ -62,15 +92,32 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 32-bit numbers, followed by END_ID."""
-        split = [_BREAK.split(text) for text in texts]
+        return self.encode_utf8(*utf8(pa.array(texts, pa.large_string())))
+
+    def encode_utf8(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The same for texts that lie one behind the other in UTF-8."""
+        starts = word_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        encoded = self._encode_words(words.dictionary.to_pylist())
+        vocabulary = np.frombuffer(b"".join(encoded), "<u4")
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // vocabulary.itemsize
+        word = words.indices.to_numpy()
+        ends = np.append(0, np.cumsum(lengths[word]))
+        shift = (np.cumsum(lengths) - lengths)[word] - ends[:-1]
+        ids = vocabulary[np.repeat(shift, lengths[word]) + np.arange(ends[-1])]
+        text_ends = ends[np.searchsorted(starts, offsets[1:])]
+        ids = np.insert(ids, text_ends, END_ID)
+        return [ids[first:last] for first, last in pairwise([0, *(text_ends + np.arange(1, len(offsets))).tolist()])]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         if self._characters > KNOWN_CHARACTERS:
             self._known, self._characters = {}, 0
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        new = [word for word in words if word not in self._known]
+        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self._known[word] = array("I", encoded.ids).tobytes()
         self._characters += sum(map(len, new))
-        ids, end = self._known.__getitem__, array("I", [END_ID]).tobytes()
-        return [np.frombuffer(b"".join([*map(ids, words), end]), "<u4") for words in split]
+        return [self._known[word] for word in words]
 
 
 @cache
@@ -191,12 +238,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
         row = 0
         for batch in batches:
-            _, offsets = utf8(batch.column(1))
+            data, offsets = utf8(batch.column(1))
             for first, last in chunks(offsets):
                 sequences = []
-                part = batch.slice(first, last - first)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                encoded = encoder.encode_utf8(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+                for doc_id, ids in zip(batch.column(0).slice(first, last - first).to_pylist(), encoded, strict=True):
                     whole = len(ids) - len(ids) % max_tokens
                     sequences += ([_Piece(max_tokens, at, row, doc_id, len(ids), ids[at : at + max_tokens])] for at in range(0, whole, max_tokens))
                     if whole < len(ids):
